@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from ledgertrace.operators.joins import small
 
-_FIGURES = (
+
+
+def _figures() -> tuple[F.Column, ...]:
+    return (
     F.col("no_incoming_txs"),
     F.col("no_outgoing_txs"),
     F.col("first_tx.timestamp").alias("first_tx"),
     F.col("last_tx.timestamp").alias("last_tx"),
     F.col("total_received.satoshi").alias("total_received_satoshi"),
     F.col("total_received.usd").alias("total_received_usd"),
-)
+    )
 
 
 def address_stats(members: DataFrame, addresses: DataFrame, broadcast: bool) -> DataFrame:
     """Lifetime figures of each member address, per family; members without figures drop."""
     joined = addresses.join(small(members.select("address", "family", "cluster"), broadcast), "address")
-    return joined.select("address", "family", "cluster", *_FIGURES)
+    return joined.select("address", "family", "cluster", *_figures())
 
 
 def cluster_stats(members: DataFrame, clusters: DataFrame, broadcast: bool) -> DataFrame:
     """Size and lifetime figures of each cluster holding a member, once per cluster."""
     keys = members.select("cluster").where(F.col("cluster").isNotNull()).distinct()
     held = clusters.join(small(keys, broadcast), "cluster", "left_semi")
-    return held.select("cluster", "no_addresses", *_FIGURES)
+    return held.select("cluster", "no_addresses", *_figures())
 
 
 def ledger_summary(

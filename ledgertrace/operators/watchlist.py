@@ -8,7 +8,7 @@ same ownership cluster; collectors are only looked up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,13 @@ from ledgertrace.session import JoinPolicy
 # family and the generic label. Matched exactly, case and spaces included.
 DENIED_FAMILIES = ("Unknown", "Ransomware")
 
+# Address forms a watchlist entry must have to match the ledger: base58 (leading
+# 1 or 3, 26 to 34 characters of the base58 alphabet) or lower-case bech32
+# (leading 'bc1', 42 or 62 characters of the bech32 alphabet).  Checksums are
+# not verified.
+BASE58_ADDRESS = "[13][1-9A-HJ-NP-Za-km-z]{25,33}"
+BECH32_ADDRESS = "bc1(?:[qpzry9x8gf2tvdw0s3jn54khce6mua7l]{39}|[qpzry9x8gf2tvdw0s3jn54khce6mua7l]{59})"
+
 
 def watchlist_pairs(watchlist: DataFrame) -> DataFrame:
     """Distinct (address, family) pairs; other columns are ignored, NULL equals NULL."""
@@ -74,3 +81,36 @@ def watchlist_counts(seeds: DataFrame, collectors: DataFrame) -> DataFrame:
         ).select(F.lit(name).alias("watchlist"), "pairs", "rows")
 
     return counts("seed", seeds).unionByName(counts("collector", collectors))
+
+
+def validate_watchlists(watchlists: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row of the named watchlists (repeats kept) with the first problem found, or NULL.
+
+    Problems, in order: 'null_address', 'padded' (white space at either end),
+    'malformed' (neither a base58 nor a lower-case bech32 form) and
+    'null_family'.
+    """
+    stacked = None
+    for name, wl in watchlists.items():
+        part = wl.select(F.lit(name).alias("watchlist"), "address", "family")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    address = F.col("address")
+    well_formed = address.rlike(f"^{BASE58_ADDRESS}$") | address.rlike(f"^{BECH32_ADDRESS}$")
+    problem = (
+        F.when(address.isNull(), "null_address")
+        .when(address.rlike(r"^\s|\s$"), "padded")
+        .when(~well_formed, "malformed")
+        .when(F.col("family").isNull(), "null_family")
+    )
+    return stacked.withColumn("problem", problem)
+
+
+def quarantine(checked: DataFrame, root: str) -> DataFrame:
+    """Write rows with a problem to ``<root>/quarantine`` and the rest to ``<root>/clean``.
+
+    Returns all checked rows, read back from the two written tables.
+    """
+    checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.where(F.col("problem").isNull()).write.mode("overwrite").parquet(f"{root}/clean")
+    spark = checked.sparkSession
+    return spark.read.parquet(f"{root}/quarantine").unionByName(spark.read.parquet(f"{root}/clean"))

@@ -49,12 +49,12 @@ CLUSTER_TAGS_CTE = """cluster_tags AS (
     GROUP BY c.cluster)"""
 
 
-def legs_cte(side: str, name: str = "legs") -> str:
+def legs_cte(side: str, name: str = "legs", source: str = "ledger_txs") -> str:
     """Flat legs of one side: tx_hash (bytes), height, timestamp, address, value."""
     return f"""{name} AS (
     SELECT tx_hash, height, "timestamp", struct_extract(leg, 'address') AS address,
            struct_extract(leg, 'value') AS value
-    FROM (SELECT tx_hash, height, "timestamp", unnest({side}) AS leg FROM ledger_txs))"""
+    FROM (SELECT tx_hash, height, "timestamp", unnest({side}) AS leg FROM {source}))"""
 
 
 RELATIONS_CTE = """rel AS (
