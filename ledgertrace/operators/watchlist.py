@@ -114,3 +114,22 @@ def quarantine(checked: DataFrame, root: str) -> DataFrame:
     checked.where(F.col("problem").isNull()).write.mode("overwrite").parquet(f"{root}/clean")
     spark = checked.sparkSession
     return spark.read.parquet(f"{root}/quarantine").unionByName(spark.read.parquet(f"{root}/clean"))
+
+
+def merge_watchlist(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into ``stored``: one row per (address, family) pair of either.
+
+    ``comment`` is the batch's non-NULL comment for the pair if it has one,
+    else the stored one; among several non-NULL candidates on one side the
+    code-point-smallest wins.  NULL equals NULL in the pair, and text is
+    compared exactly.  One shuffle on the pair, no join; merging the same
+    batch again changes nothing.
+    """
+    sides = stored.select("address", "family", "comment", F.lit(1).alias("from_batch")).unionByName(
+        batch.select("address", "family", "comment", F.lit(2).alias("from_batch"))
+    )
+    merged = sides.groupBy("address", "family").agg(
+        F.min(F.when(F.col("from_batch") == 2, F.col("comment"))).alias("batch_comment"),
+        F.min(F.when(F.col("from_batch") == 1, F.col("comment"))).alias("stored_comment"),
+    )
+    return merged.select("address", "family", F.coalesce("batch_comment", "stored_comment").alias("comment"))

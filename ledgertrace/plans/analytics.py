@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertrace.operators import attribution, family, ledger, watchlist
+from ledgertrace.operators import approx, attribution, family, ledger, watchlist
 from ledgertrace.plans.extraction import Extraction
 from ledgertrace.plans.reports import (
     CLUSTER_TAGS_CTE,
@@ -485,3 +485,21 @@ def cluster_relations_rollup(spark: SparkSession, root: str) -> DataFrame:
 def address_relations_derivation(spark: SparkSession, root: str) -> DataFrame:
     """Address-to-address payment edges estimated from the de-duplicated ledger."""
     return ledger.derive_address_relations(ledger.replay_dedup(Ledger(spark, root).txs))
+
+
+# -- approximate figures ------------------------------------------------------------
+
+
+def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct payee addresses per family, from its outgoing edges."""
+    return approx.distinct_counterparties(_extraction(spark, root).seed_relations.df)
+
+
+def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of payment size received per family."""
+    return approx.payment_quantiles(_extraction(spark, root).report("expanded_txs_incoming"))
+
+
+def approx_active_addresses_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active addresses and exact transaction rows per month."""
+    return approx.active_addresses_by_month(Ledger(spark, root).txs)
