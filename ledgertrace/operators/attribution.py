@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import sorted_set_text, split_list
 from ledgertrace.operators.joins import fits, lookup_clusters, small
-from ledgertrace.session import JoinPolicy
+from ledgertrace.session import JoinPolicy, materialize
 
 # The two curated tag sources of the tag feed; every other source (forums,
 # pastes) is community hearsay.  Matched exactly, case and spaces included.
@@ -33,7 +33,7 @@ def cluster_tags(tags: DataFrame, address_clusters: DataFrame, policy: JoinPolic
     collapsed map-side to one row per (address, tag, category) with a count,
     so the join and the final aggregation see each distinct value once.
     """
-    per_address = tags.groupBy("address", "tag", "actor_category").agg(F.count("tag").alias("n"))
+    per_address = materialize(tags.groupBy("address", "tag", "actor_category").agg(F.count("tag").alias("n")))
     with_cluster = lookup_clusters(per_address, "address", address_clusters, "cluster", policy, how="inner")
     return with_cluster.groupBy("cluster").agg(
         F.sum("n").cast("bigint").alias("tag_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import hash_hex
 from ledgertrace.operators.joins import lookup_clusters, small
-from ledgertrace.session import JoinPolicy
+from ledgertrace.session import JoinPolicy, materialize
 
 LEG_SIDES = ("inputs", "outputs")
 
@@ -66,7 +66,9 @@ def outgoing_relations(
 
     Edges are matched on their source address; edges that only enter a
     member are not reported.  The destination's cluster is NULL when it is
-    unclustered.
+    unclustered.  The matched edges are written to the checkpoint folder
+    once, so the edge table is scanned a single time for both the size
+    check of the destinations and the cluster lookup.
     """
     edges = address_relations.select(
         F.col("src_address").alias("address"),
@@ -76,7 +78,7 @@ def outgoing_relations(
         "no_transactions",
     )
     sources = members.select("address", "family", F.col("cluster").alias("src_cluster"))
-    rel = edges.join(small(sources, broadcast), "address")
+    rel = materialize(edges.join(small(sources, broadcast), "address"))
     rel = lookup_clusters(rel, "dst_address", address_clusters, "dst_cluster", policy)
     return rel.select(
         "dst_address",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import hash_hex, utc_month
 from ledgertrace.operators.joins import fits, small
-from ledgertrace.session import JoinPolicy
+from ledgertrace.session import JoinPolicy, materialize
 
 
 
@@ -194,7 +194,7 @@ def key_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], policy: Joi
     """
     parts = []
     for name, (df, keys) in tables.items():
-        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        repeated = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
         rows = df.join(small(repeated.select(*keys), fits(repeated, policy)), list(keys), "left_semi")
         versions = rows.groupBy(*keys).agg(F.count_distinct(F.struct(*df.columns)).alias("versions"))
         per_key = repeated.join(versions, list(keys))

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrace.operators import attribution, flows, stats, watchlist
-from ledgertrace.session import JoinPolicy, sized
+from ledgertrace.session import JoinPolicy, materialize, sized
 from ledgertrace.sources.ledger import Ledger
 
 # The watchlist reports, in the order the job writes them.
@@ -93,7 +93,7 @@ class Extraction:
     @cached_property
     def tags_by_cluster(self) -> DataFrame:
         trusted = attribution.trusted_tags(self.ledger.tags, self.trusted_sources)
-        return sized(attribution.cluster_tags(trusted, self.ledger.address_clusters, self.policy))[0]
+        return materialize(attribution.cluster_tags(trusted, self.ledger.address_clusters, self.policy))
 
     def _relations(self, members: Sized) -> Sized:
         rel = flows.outgoing_relations(
