@@ -64,25 +64,24 @@ def co_spend_components(txs: DataFrame, max_rounds: int = 100) -> DataFrame:
     order) and the component's size.
 
     Each transaction links its input addresses to the smallest of them (a
-    star, not every pair), which gives the same components.  Labels start at
+    star, not every pair), which gives the same components; the star is
+    built inside each ledger row, so no leg is shuffled to find it.  Labels start at
     each address's smallest neighbour and then alternate two steps until no
     label changes: take the smallest label among neighbours, and jump to the
     label of one's label.  Labels only decrease and always name an address of
     the component, so the fixpoint labels every address with its component
     minimum.
     """
-    spent = txs.select("tx_hash", F.inline("inputs")).where(F.col("address").isNotNull())
-    pairs = spent.select("tx_hash", "address").distinct()
-    roots = pairs.groupBy("tx_hash").agg(F.min("address").alias("root"))
-    star = pairs.join(roots, "tx_hash").where(F.col("address") != F.col("root")).select(
-        F.col("address").alias("a"), F.col("root").alias("b")
-    )
+    spenders = F.array_distinct(F.filter(F.col("inputs.address"), lambda a: a.isNotNull()))
+    per_tx = txs.select(spenders.alias("spenders")).where(F.size("spenders") > 0)
+    linked = per_tx.select(F.array_min("spenders").alias("root"), F.explode("spenders").alias("address"))
+    nodes = linked.select(F.col("address").alias("node")).distinct()
+    star = linked.where(F.col("address") != F.col("root")).select(F.col("address").alias("a"), F.col("root").alias("b"))
     edges = materialize(
         star.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .unionByName(star.select(F.col("b").alias("src"), F.col("a").alias("dst")))
         .distinct()
     )
-    nodes = pairs.select(F.col("address").alias("node")).distinct()
     first = edges.groupBy("src").agg(F.min("dst").alias("nbr"))
     label = materialize(
         nodes.join(first.withColumnRenamed("src", "node"), "node", "left").select(

@@ -26,15 +26,31 @@ def _empty_legs() -> Column:
     return F.array().cast("array<struct<address:string,value:bigint>>")
 
 
-def replay_dedup(txs: DataFrame) -> DataFrame:
+def replay_dedup(txs: DataFrame, policy: JoinPolicy | None = None) -> DataFrame:
     """One row per transaction hash: the version at the highest height.
 
     Rows sharing a hash and that height are exact replays, so any one of
     them is kept (see ``_version_rank`` for the rare case where they are
-    not).  A later re-org version replaces the earlier one.  All
-    columns of ``txs`` pass through unchanged; callers may narrow ``txs``
-    first so that only the needed columns are shuffled.
+    not).  A later re-org version replaces the earlier one.  All columns of
+    ``txs`` pass through unchanged.
+
+    Only the hashes are shuffled to find the repeated ones, which are a small
+    share of the ledger.  When they fit the policy, rows with a unique hash
+    pass through map-side and only the rows of repeated hashes are shuffled
+    to pick a version; otherwise every row is grouped by hash.
     """
+    policy = policy or JoinPolicy.from_session(txs.sparkSession)
+    repeated = materialize(
+        txs.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("tx_hash")
+    )
+    if not fits(repeated, policy):
+        return _pick_versions(txs)
+    unique = txs.join(F.broadcast(repeated), "tx_hash", "left_anti")
+    copies = txs.join(F.broadcast(repeated), "tx_hash", "left_semi")
+    return unique.unionByName(_pick_versions(copies))
+
+
+def _pick_versions(txs: DataFrame) -> DataFrame:
     rest = [c for c in txs.columns if c != "tx_hash"]
     best = txs.groupBy("tx_hash").agg(F.max_by(F.struct(*rest), _version_rank(txs)).alias("row"))
     return best.select("tx_hash", *(F.col(f"row.{c}").alias(c) for c in rest))
@@ -275,31 +291,61 @@ def derive_address_relations(txs: DataFrame) -> DataFrame:
     Per transaction, each input address is taken to have paid each output
     address a share of that output in proportion to its part of the total
     input value (all equally when the input values are unknown).  Legs are
-    first summed per (transaction, address) on each side; coinbase outputs
-    have no payer and NULL addresses are skipped.  Per (src, dst):
-    ``no_transactions`` distinct transactions and the estimated satoshi.
-    The input and output legs meet in one equi-join on the transaction, whose
-    result is the edge list itself before it is summed over transactions.
+    first summed per address on each side; coinbase outputs have no payer and
+    NULL addresses are skipped.  Per (src, dst): ``no_transactions`` distinct
+    transactions and the estimated satoshi.
+
+    A transaction's edges are built inside its own row with array functions,
+    so no leg is shuffled to meet the other side; the per-transaction edges
+    are the output edges themselves, summed over transactions with a map-side
+    partial aggregation.
     """
-    legs = both_sides(txs).where(F.col("address").isNotNull())
-    per_tx = legs.groupBy("tx_hash", "side", "address").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
-    ins = per_tx.where(F.col("side") == "in").select(
-        "tx_hash", F.col("address").alias("src_address"), F.col("value").alias("in_value")
-    )
-    in_totals = ins.groupBy("tx_hash").agg(
-        F.sum("in_value").alias("in_total"), F.count(F.lit(1)).alias("n_in")
-    )
-    outs = per_tx.where(F.col("side") == "out").select(
-        "tx_hash", F.col("address").alias("dst_address"), F.col("value").alias("out_value")
-    )
-    weighted = ins.join(in_totals, "tx_hash")
-    share = F.when(F.col("in_total") > 0, F.col("in_value").cast("double") / F.col("in_total")).otherwise(
-        F.lit(1.0) / F.col("n_in")
+
+    def per_address(side: str) -> Column:
+        legs = F.filter(F.coalesce(F.col(side), _empty_legs()), lambda leg: leg["address"].isNotNull())
+        return F.transform(
+            F.array_distinct(F.transform(legs, lambda leg: leg["address"])),
+            lambda a: F.struct(
+                a.alias("address"),
+                F.aggregate(
+                    F.filter(legs, lambda leg: leg["address"] == a),
+                    F.lit(0).cast("bigint"),
+                    lambda acc, leg: acc + F.coalesce(leg["value"], F.lit(0).cast("bigint")),
+                ).alias("value"),
+            ),
+        )
+
+    sides = txs.select(per_address("inputs").alias("ins"), per_address("outputs").alias("outs"))
+    totals = sides.select(
+        "ins",
+        "outs",
+        F.aggregate("ins", F.lit(0).cast("bigint"), lambda acc, i: acc + i["value"]).alias("in_total"),
+        F.size("ins").alias("n_in"),
     )
-    pairs = weighted.join(outs, "tx_hash").select(
-        "src_address", "dst_address", "tx_hash", (F.col("out_value").cast("double") * share).alias("value")
+
+    def share(i: Column) -> Column:
+        return F.when(F.col("in_total") > 0, i["value"].cast("double") / F.col("in_total")).otherwise(
+            F.lit(1.0) / F.col("n_in")
+        )
+
+    edges = totals.select(
+        F.inline(
+            F.flatten(
+                F.transform(
+                    "ins",
+                    lambda i: F.transform(
+                        "outs",
+                        lambda o: F.struct(
+                            i["address"].alias("src_address"),
+                            o["address"].alias("dst_address"),
+                            (o["value"].cast("double") * share(i)).alias("value"),
+                        ),
+                    ),
+                )
+            )
+        )
     )
-    return pairs.groupBy("src_address", "dst_address").agg(
+    return edges.groupBy("src_address", "dst_address").agg(
         F.count(F.lit(1)).alias("no_transactions"),
         F.round(F.sum("value")).cast("bigint").alias("estimated_satoshi"),
     )

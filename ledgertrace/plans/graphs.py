@@ -96,12 +96,14 @@ SELECT family, cluster, CAST(min(hop) AS INTEGER) AS hop,
        count(*) FILTER (WHERE hop = (SELECT min(h.hop) FROM hits h WHERE h.family = hits.family AND h.cluster = hits.cluster)) AS addresses
 FROM hits GROUP BY family, cluster"""
 
-MULTI_INPUT_CLUSTERING_SQL = """WITH RECURSIVE spent AS (
-    SELECT DISTINCT tx_hash, struct_extract(leg, 'address') AS address
-    FROM (SELECT tx_hash, unnest(inputs) AS leg FROM ledger_txs)
+MULTI_INPUT_CLUSTERING_SQL = """WITH RECURSIVE numbered AS (
+    SELECT row_number() OVER () AS row_id, inputs FROM ledger_txs),
+spent AS (
+    SELECT DISTINCT row_id, struct_extract(leg, 'address') AS address
+    FROM (SELECT row_id, unnest(inputs) AS leg FROM numbered)
     WHERE struct_extract(leg, 'address') IS NOT NULL),
 links AS (
-    SELECT a.address AS src, b.address AS dst FROM spent a JOIN spent b ON a.tx_hash = b.tx_hash),
+    SELECT a.address AS src, b.address AS dst FROM spent a JOIN spent b ON a.row_id = b.row_id),
 reach(src, dst) AS (
     SELECT src, dst FROM links
     UNION
