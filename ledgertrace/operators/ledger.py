@@ -17,8 +17,6 @@ from ledgertrace.functions.columns import hash_hex, utc_month
 from ledgertrace.operators.joins import fits, small
 from ledgertrace.session import JoinPolicy, materialize
 
-
-
 LEG_ARRAYS = ("inputs", "outputs")
 
 

@@ -68,7 +68,28 @@ def conform(df: DataFrame, schema: T.StructType, columns: Iterable[str] | None =
         raise SchemaMismatch(f"columns not declared for this table: {unknown}")
     target = T.StructType([declared[c] for c in wanted])
     check_compatible(df.schema, target, "table")
-    return df.select(*wanted).to(target)
+    narrowed = df.select(*wanted)
+    if all(_same_type(narrowed.schema[f.name].dataType, f.dataType) for f in target.fields):
+        return narrowed
+    return narrowed.to(target)
+
+
+def _same_type(actual: T.DataType, declared: T.DataType) -> bool:
+    """Equal types with struct fields in the same order, ignoring nullability.
+
+    When every column already has its declared type the scan is returned
+    as it is, so nested arrays are never rebuilt row by row.
+    """
+    if isinstance(declared, T.StructType):
+        if not isinstance(actual, T.StructType):
+            return False
+        stored = {f.name: f.dataType for f in actual.fields}
+        return len(stored) == len(declared.fields) and all(
+            f.name in stored and _same_type(stored[f.name], f.dataType) for f in declared.fields
+        ) and [f.name for f in actual.fields] == declared.fieldNames()
+    if isinstance(declared, T.ArrayType):
+        return isinstance(actual, T.ArrayType) and _same_type(actual.elementType, declared.elementType)
+    return type(actual) is type(declared)
 
 
 def table_path(root: str, name: str) -> str:
