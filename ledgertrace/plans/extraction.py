@@ -109,6 +109,30 @@ class Extraction:
     def collector_relations(self) -> Sized:
         return self._relations(self.collector_members)
 
+    # Intermediates each report needs, so they can be built before reports run concurrently.
+    NEEDS = {
+        "expanded_addresses_stats": ("members",),
+        "expanded_txs_incoming": ("members",),
+        "expanded_txs_outgoing": ("members",),
+        "expanded_rel_outgoing": ("members", "seed_relations"),
+        "expanded_rel_outgoing_cluster_tags": ("members", "seed_relations", "tags_by_cluster"),
+        "expanded_addresses_cluster_tags": ("members", "tags_by_cluster"),
+        "expanded_addresses_cluster_stats": ("members",),
+        "collector_addresses_w_cluster": ("collector_members",),
+        "collector_addresses_stats": ("collector_members",),
+        "collector_cluster_tags": ("collector_members", "tags_by_cluster"),
+        "collector_cluster_stats": ("collector_members",),
+        "collector_rel_outgoing": ("collector_members", "collector_relations"),
+        "collector_rel_outgoing_cluster_tags": ("collector_members", "collector_relations", "tags_by_cluster"),
+        "blockchain_stats": (),
+    }
+
+    def prepare(self, reports: Iterable[str]) -> None:
+        """Build, once and in this thread, every shared intermediate the reports need."""
+        for name in reports:
+            for intermediate in self.NEEDS[name]:
+                getattr(self, intermediate)
+
     # -- reports --------------------------------------------------------------
 
     def report(self, name: str) -> DataFrame:

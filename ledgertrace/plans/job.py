@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,12 @@ JOB_INPUTS = (
     "tags",
 )
 
+T_ = TypeVar("T_")
+
+# Spark setting: how many reports the job writes at the same time.
+PARALLEL_REPORTS_KEY = "ledgertrace.job.parallelReports"
+DEFAULT_PARALLEL_REPORTS = 8
+
 _MANIFEST = "_job/manifest"
 _COUNTS = "_job/watchlist_counts"
 
@@ -84,20 +92,33 @@ def _clear_manifest(spark: SparkSession, out_root: str) -> None:
 
 
 def _mark_done(spark: SparkSession, out_root: str, report: str, rows: int, fingerprint: str) -> None:
+    """Record one finished report in its own manifest folder (no two writers share a folder)."""
     entry = spark.createDataFrame([(report, "done", rows, fingerprint)], _MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/{_MANIFEST}")
+    entry.coalesce(1).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{_MANIFEST}/entry={report}")
 
 
 def finished_reports(spark: SparkSession, out_root: str, fingerprint: str) -> dict[str, int]:
     """Reports a previous run marked done under the same fingerprint, with their row counts."""
     try:
-        manifest = spark.read.parquet(f"{out_root.rstrip('/')}/{_MANIFEST}")
+        manifest = spark.read.parquet(f"{out_root.rstrip('/')}/{_MANIFEST}/entry=*")
     except AnalysisException:
         return {}
     done = manifest.where((F.col("state") == "done") & (F.col("fingerprint") == fingerprint))
     return {r["report"]: r["rows"] for r in done.select("report", "rows").collect()}
 
 
+def for_each_report(
+    spark: SparkSession, work: Callable[[str], T_], names: Iterable[str], parallel: int | None = None
+) -> list[T_]:
+    """``work(name)`` for every report, as concurrent Spark jobs from a few driver threads.
+
+    Results come back in the order of ``names``; the first failure is raised.
+    """
+    workers = max(1, parallel or int(spark.conf.get(PARALLEL_REPORTS_KEY, str(DEFAULT_PARALLEL_REPORTS))))
+    with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="report") as pool:
+        return list(pool.map(work, names))
+
+
 def extraction_job(
     spark: SparkSession,
     root: str,
@@ -107,11 +128,16 @@ def extraction_job(
     trusted_sources: Iterable[str] = attribution.TRUSTED_SOURCES,
     resume: bool = False,
     only: Iterable[str] | None = None,
+    parallel: int | None = None,
 ) -> DataFrame:
     """Write the watchlist reports under ``out_root`` and return (report, rows).
 
     Shared intermediates (widened seeds, collectors with clusters, cluster
-    tags, both edge sets) are built once and reused by every report.  Both
+    tags, both edge sets) are built once, before any report, and reused by
+    every report.  The reports are then independent Spark jobs, submitted
+    from ``parallel`` driver threads at a time (default from the
+    ``ledgertrace.job.parallelReports`` setting), so small reports do not
+    leave the cluster idle while one large report runs.  Both
     watchlists' distinct-pair counts, taken before any filter, are written to
     ``<out_root>/_job/watchlist_counts``.  ``only`` restricts the run to some
     reports.
@@ -129,16 +155,18 @@ def extraction_job(
     counts.coalesce(1).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{_COUNTS}")
 
     extraction = Extraction(ledger, denied_families=denied, trusted_sources=trusted)
-    results: list[tuple[str, int]] = []
-    for name in wanted:
-        if name in done:
-            results.append((name, done[name]))
-            continue
+    pending = [name for name in wanted if name not in done]
+    extraction.prepare(pending)
+
+    def write(name: str) -> int:
         sink.write_report(extraction.report(name), out_root, name)
         rows = sink.read_report(spark, out_root, name, REPORT_SCHEMAS[name]).count()
         _mark_done(spark, out_root, name, rows, fingerprint)
-        results.append((name, rows))
-    return spark.createDataFrame(results, "report string, rows bigint")
+        return rows
+
+    written = dict(zip(pending, for_each_report(spark, write, pending, parallel)))
+    rows = {**done, **written}
+    return spark.createDataFrame([(name, rows[name]) for name in wanted], "report string, rows bigint")
 
 
 def extraction_job_query(spark: SparkSession, root: str) -> DataFrame:
@@ -151,19 +179,19 @@ def report_compaction(spark: SparkSession, root: str, num_files: int = 1) -> Dat
     src = work_dir(spark, "extraction")
     dst = work_dir(spark, "compacted")
     extraction_job(spark, root, src)
-    rows = []
-    for name in WATCHLIST_REPORTS:
-        files, count = sink.compact_report(spark, src, dst, name, num_files)
-        rows.append((name, files, count))
+    compacted = for_each_report(spark, lambda name: sink.compact_report(spark, src, dst, name, num_files), WATCHLIST_REPORTS)
+    rows = [(name, files, count) for name, (files, count) in zip(WATCHLIST_REPORTS, compacted)]
     return spark.createDataFrame(rows, "report string, files int, rows bigint")
 
 
 def publish_snapshots(spark: SparkSession, reports_root: str, snapshot_root: str, date: str) -> DataFrame:
     """Dated, gzip-compressed copies of all reports; existing ones for the date are kept."""
-    rows = []
-    for name in WATCHLIST_REPORTS:
+
+    def publish(name: str) -> tuple[str, str, int, bool]:
         path, reused = sink.snapshot_report(spark, reports_root, snapshot_root, name, date)
-        rows.append((name, date, sink.read_snapshot(spark, path).count(), reused))
+        return (name, date, sink.read_snapshot(spark, path).count(), reused)
+
+    rows = for_each_report(spark, publish, WATCHLIST_REPORTS)
     return spark.createDataFrame(rows, "report string, snapshot_date string, rows bigint, reused boolean")
 
 
@@ -187,10 +215,12 @@ def report_csv_sink(spark: SparkSession, root: str) -> DataFrame:
 def report_header_sidecar(spark: SparkSession, root: str) -> DataFrame:
     """Write every report's sidecar and read the header lines back."""
     out = work_dir(spark, "sidecars")
-    rows = []
-    for name, schema in REPORT_SCHEMAS.items():
-        sink.write_header_sidecar(spark, out, name, schema.fieldNames())
-        rows.append((name, ",".join(sink.read_header_sidecar(spark, out, name))))
+
+    def write(name: str) -> tuple[str, str]:
+        sink.write_header_sidecar(spark, out, name, REPORT_SCHEMAS[name].fieldNames())
+        return (name, ",".join(sink.read_header_sidecar(spark, out, name)))
+
+    rows = for_each_report(spark, write, list(REPORT_SCHEMAS))
     return spark.createDataFrame(rows, "report string, header string")
 
 
