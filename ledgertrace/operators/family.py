@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import sorted_set_text, split_list, utc_month
 from ledgertrace.operators.attribution import tags_of_clusters
-from ledgertrace.operators.joins import fits, small
+from ledgertrace.operators.joins import fits, lookup_clusters, small
 from ledgertrace.session import JoinPolicy
 
 
@@ -148,3 +148,49 @@ def member_net_flow(members: DataFrame, txs: DataFrame, broadcast: bool) -> Data
     received = F.coalesce("received", F.lit(0)).cast("bigint")
     spent = F.coalesce("spent", F.lit(0)).cast("bigint")
     return joined.select("address", "family", "cluster", received.alias("received"), spent.alias("spent"), (received - spent).alias("net"))
+
+
+def payer_clusters(
+    members: DataFrame, txs: DataFrame, address_clusters: DataFrame, broadcast: bool, policy: JoinPolicy
+) -> DataFrame:
+    """Per family, the clusters whose addresses paid into the family's addresses.
+
+    For every transaction with an output to a member of a family, its payers
+    are the distinct non-NULL input addresses that are not themselves members
+    of that family (change and transfers inside the family drop).  Per
+    (family, payer cluster; NULL for unclustered payers): ``transactions``
+    (distinct), ``payers`` (distinct addresses) and ``satoshi`` (what the
+    family's addresses received in those transactions, each transaction
+    counted once per cluster).  ``txs`` should be free of replays (see
+    ``ledger.replay_dedup``), or a replayed payment counts its value twice.
+
+    Only matched transactions carry their input array past the member join,
+    and payer counts are distinct aggregations, never collected lists, so a
+    heavily paying cluster costs no more memory than any other.
+    """
+    legs = txs.select("tx_hash", "inputs", F.inline("outputs")).where(F.col("address").isNotNull())
+    keyed = members.where(F.col("address").isNotNull()).select("address", "family")
+    paid = legs.join(small(keyed, broadcast), "address").groupBy("tx_hash", "family").agg(
+        F.sum("value").alias("received"), F.first("inputs").alias("inputs")
+    )
+    payers = paid.select(
+        "tx_hash",
+        "family",
+        "received",
+        F.explode(F.array_distinct(F.filter(F.col("inputs.address"), lambda a: a.isNotNull()))).alias("address"),
+    )
+    outside = payers.join(small(keyed, broadcast), ["address", "family"], "left_anti")
+    located = lookup_clusters(outside, "address", address_clusters, "cluster", policy)
+    by_tx = (
+        located.groupBy("family", "cluster", "tx_hash")
+        .agg(F.first("received").alias("received"))
+        .groupBy("family", "cluster")
+        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("received").cast("bigint").alias("satoshi"))
+    )
+    by_payer = located.select("family", "cluster", "address").distinct().groupBy("family", "cluster").agg(
+        F.count(F.lit(1)).alias("payers")
+    )
+    same = (by_tx["family"] == by_payer["family"]) & by_tx["cluster"].eqNullSafe(by_payer["cluster"])
+    return by_tx.join(by_payer, same).select(
+        by_tx["family"], by_tx["cluster"], "transactions", "payers", "satoshi"
+    )

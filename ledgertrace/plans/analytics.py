@@ -503,3 +503,35 @@ def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_addresses_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct active addresses and exact transaction rows per month."""
     return approx.active_addresses_by_month(Ledger(spark, root).txs)
+
+
+# -- who paid -----------------------------------------------------------------------
+
+RANSOM_PAYER_CLUSTERS_SQL = f"""WITH {MEMBERS_CTE},
+{_DEDUP_CTE},
+{legs_cte('outputs', 'outs', 'dedup')},
+paid AS (
+    SELECT o.tx_hash, m.family, sum(o.value) AS received
+    FROM outs o JOIN members m ON o.address = m.address
+    GROUP BY o.tx_hash, m.family),
+payers AS (
+    SELECT DISTINCT p.tx_hash, p.family, p.received, struct_extract(leg, 'address') AS address
+    FROM paid p JOIN (SELECT tx_hash, unnest(inputs) AS leg FROM dedup) i ON i.tx_hash = p.tx_hash
+    WHERE struct_extract(leg, 'address') IS NOT NULL),
+outside AS (
+    SELECT p.*, c.cluster FROM payers p
+    LEFT JOIN address_clusters c ON c.address = p.address
+    WHERE NOT EXISTS (SELECT 1 FROM members m WHERE m.address = p.address AND m.family = p.family)),
+per_tx AS (SELECT family, cluster, tx_hash, any_value(received) AS received FROM outside GROUP BY ALL)
+SELECT t.family, t.cluster, t.transactions, p.payers, t.satoshi
+FROM (SELECT family, cluster, count(*) AS transactions, CAST(sum(received) AS BIGINT) AS satoshi
+      FROM per_tx GROUP BY ALL) t
+JOIN (SELECT family, cluster, count(DISTINCT address) AS payers FROM outside GROUP BY ALL) p
+  ON t.family = p.family AND t.cluster IS NOT DISTINCT FROM p.cluster"""
+
+
+def ransom_payer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Per family, the clusters whose addresses paid ransom into its widened addresses."""
+    ex = _extraction(spark, root)
+    txs = ledger.replay_dedup(ex.ledger.txs.select("tx_hash", "height", "timestamp", "inputs", "outputs"), ex.policy)
+    return family.payer_clusters(ex.members.df, txs, ex.ledger.address_clusters, ex.members.broadcast, ex.policy)
