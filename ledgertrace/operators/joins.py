@@ -32,17 +32,20 @@ def lookup_clusters(
     out: str,
     policy: JoinPolicy,
     how: str = "left",
+    key_bound: int | None = None,
 ) -> DataFrame:
     """Add the cluster of ``df[key]`` as column ``out`` (NULL if unclustered for a left join).
 
     When the distinct keys fit the policy, the address-to-cluster map is cut
     down map-side with a broadcast semi join, and the cut-down map (at most
     one row per key) is broadcast into the join.  Otherwise both sides are
-    shuffled on the address.
+    shuffled on the address.  ``key_bound``, a known upper bound on the
+    number of distinct keys, saves counting them.
     """
     keys = df.select(F.col(key).alias("address")).where(F.col("address").isNotNull()).distinct()
     mapping = address_clusters.select("address", "cluster")
-    if fits(keys, policy):
+    small_keys = key_bound <= policy.broadcast_rows if key_bound is not None else fits(keys, policy)
+    if small_keys:
         mapping = F.broadcast(mapping.join(F.broadcast(keys), "address", "left_semi"))
     mapping = mapping.select(F.col("address").alias(key), F.col("cluster").alias(out))
     return df.join(mapping, key, how)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertrace.operators.joins import fits, lookup_clusters, small
+from ledgertrace.operators.joins import lookup_clusters, small
 from ledgertrace.session import JoinPolicy
 
 # Family labels that name no malware family: a placeholder for an unidentified
@@ -46,12 +46,17 @@ def exclude_families(watchlist: DataFrame, denied: Iterable[str] = DENIED_FAMILI
     return watchlist_pairs(watchlist).where(keep)
 
 
-def attach_clusters(watchlist: DataFrame, address_clusters: DataFrame, policy: JoinPolicy) -> DataFrame:
+def attach_clusters(
+    watchlist: DataFrame, address_clusters: DataFrame, policy: JoinPolicy, rows: int | None = None
+) -> DataFrame:
     """Each (address, family) row with its cluster, NULL when the address is unclustered.
 
-    No row is dropped or added: the map holds one row per address.
+    No row is dropped or added: the map holds one row per address.  ``rows``,
+    the watchlist's row count when known, bounds the addresses to look up.
     """
-    found = lookup_clusters(watchlist.select("address", "family"), "address", address_clusters, "cluster", policy)
+    found = lookup_clusters(
+        watchlist.select("address", "family"), "address", address_clusters, "cluster", policy, key_bound=rows
+    )
     return found.select("address", "family", "cluster")
 
 
@@ -62,11 +67,15 @@ def expand_watchlist(seeds: DataFrame, address_clusters: DataFrame, policy: Join
     is its own cluster mate, so the mates already include it; an unclustered
     seed stays once with a NULL cluster.  Because the map has one row per
     address and the (cluster, family) pairs are distinct, the two parts are
-    disjoint sets and need no final de-duplication shuffle.
+    disjoint sets and need no final de-duplication shuffle.  The seed pairs
+    are counted once; that count bounds both the addresses looked up and the
+    (cluster, family) pairs, and decides both broadcasts.
     """
-    seeded = attach_clusters(watchlist_pairs(seeds), address_clusters, policy)
+    pairs = watchlist_pairs(seeds)
+    bound = pairs.count()
+    seeded = attach_clusters(pairs, address_clusters, policy, rows=bound)
     seed_clusters = seeded.where(F.col("cluster").isNotNull()).select("cluster", "family").distinct()
-    mates = address_clusters.join(small(seed_clusters, fits(seed_clusters, policy)), "cluster")
+    mates = address_clusters.join(small(seed_clusters, bound <= policy.broadcast_rows), "cluster")
     unclustered = seeded.where(F.col("cluster").isNull())
     return mates.select("address", "family", "cluster").unionByName(unclustered)
 

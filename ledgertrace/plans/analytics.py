@@ -157,18 +157,18 @@ def multi_family_clusters(spark: SparkSession, root: str) -> DataFrame:
 def family_counterparty_categories(spark: SparkSession, root: str) -> DataFrame:
     """Value each family paid to clusters of each tagged actor category."""
     ex = _extraction(spark, root)
-    return family.counterparty_categories(ex.seed_relations.df, ex.tags_by_cluster, ex.policy)
+    return family.counterparty_categories(ex.seed_relations, ex.tags_by_cluster, ex.policy)
 
 
 def top_counterparty_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Per family, the ten destination clusters that received the most satoshi."""
-    return family.top_counterparty_clusters(_extraction(spark, root).seed_relations.df, 10)
+    return family.top_counterparty_clusters(_extraction(spark, root).seed_relations, 10)
 
 
 def collector_inflow_from_families(spark: SparkSession, root: str) -> DataFrame:
     """Direct payments from widened seed addresses into collector addresses."""
     ex = _extraction(spark, root)
-    return family.inflow_to_addresses(ex.seed_relations.df, ex.ledger.collectors, ex.policy)
+    return family.inflow_to_addresses(ex.seed_relations, ex.ledger.collectors, ex.policy)
 
 
 def member_net_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +492,7 @@ def address_relations_derivation(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct payee addresses per family, from its outgoing edges."""
-    return approx.distinct_counterparties(_extraction(spark, root).seed_relations.df)
+    return approx.distinct_counterparties(_extraction(spark, root).seed_relations)
 
 
 def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -88,25 +88,27 @@ class Extraction:
     def collector_members(self) -> Sized:
         """Collectors with their clusters, neither filtered nor widened."""
         pairs = watchlist.watchlist_pairs(self.ledger.collectors)
-        return self._sized(watchlist.attach_clusters(pairs, self.ledger.address_clusters, self.policy))
+        return self._sized(watchlist.attach_clusters(pairs, self.ledger.address_clusters, self.policy, pairs.count()))
 
     @cached_property
     def tags_by_cluster(self) -> DataFrame:
         trusted = attribution.trusted_tags(self.ledger.tags, self.trusted_sources)
         return materialize(attribution.cluster_tags(trusted, self.ledger.address_clusters, self.policy))
 
-    def _relations(self, members: Sized) -> Sized:
+    def _relations(self, members: Sized) -> DataFrame:
         rel = flows.outgoing_relations(
             members.df, self.ledger.address_relations, self.ledger.address_clusters, self.policy, members.broadcast
         )
-        return self._sized(rel)
+        return materialize(rel)
 
     @cached_property
-    def seed_relations(self) -> Sized:
+    def seed_relations(self) -> DataFrame:
+        """One-hop edges leaving the widened seeds, with both clusters."""
         return self._relations(self.members)
 
     @cached_property
-    def collector_relations(self) -> Sized:
+    def collector_relations(self) -> DataFrame:
+        """One-hop edges leaving the collectors, with both clusters."""
         return self._relations(self.collector_members)
 
     # Intermediates each report needs, so they can be built before reports run concurrently.
@@ -152,10 +154,10 @@ class Extraction:
         return flows.outgoing_payments(self.members.df, self.ledger.txs, self.members.broadcast)
 
     def _expanded_rel_outgoing(self) -> DataFrame:
-        return self.seed_relations.df
+        return self.seed_relations
 
     def _expanded_rel_outgoing_cluster_tags(self) -> DataFrame:
-        return attribution.counterparty_tags(self.seed_relations.df, self.tags_by_cluster, self.policy)
+        return attribution.counterparty_tags(self.seed_relations, self.tags_by_cluster, self.policy)
 
     def _expanded_addresses_cluster_tags(self) -> DataFrame:
         return attribution.member_cluster_tags(self.members.df, self.tags_by_cluster, self.policy)
@@ -176,10 +178,10 @@ class Extraction:
         return stats.cluster_stats(self.collector_members.df, self.ledger.clusters, self.collector_members.broadcast)
 
     def _collector_rel_outgoing(self) -> DataFrame:
-        return self.collector_relations.df
+        return self.collector_relations
 
     def _collector_rel_outgoing_cluster_tags(self) -> DataFrame:
-        return attribution.counterparty_tags(self.collector_relations.df, self.tags_by_cluster, self.policy)
+        return attribution.counterparty_tags(self.collector_relations, self.tags_by_cluster, self.policy)
 
     def _blockchain_stats(self) -> DataFrame:
         lg = self.ledger

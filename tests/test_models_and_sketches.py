@@ -90,7 +90,7 @@ def test_sketches_within_bounds(spark):
             assert ranks and min(abs(i + 1 - share * n) for i in ranks) <= max(1, 0.01 * n) + 1
 
     counterparties = {r["family"]: r["counterparties"] for r in analytics.approx_distinct_counterparties(spark, root).collect()}
-    rel = Extraction.open(spark, root).seed_relations.df
+    rel = Extraction.open(spark, root).seed_relations
     exact_cp = {r["family"]: r["n"] for r in rel.groupBy("family").agg(F.count_distinct("dst_address").alias("n")).collect()}
     assert set(counterparties) == set(exact_cp)
     for fam, n in exact_cp.items():
