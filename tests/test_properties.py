@@ -45,3 +45,24 @@ def test_widening_laws(spark, seeds, clusters):
     again = widen(spark, [(a, f) for a, f, _ in widened], clusters, 1_000)
     assert again == widened
     assert all(c == 1 for c in widened.values())
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    from conftest import tables_dir
+
+    from ledgertrace.plans import analytics, reports
+
+    root = tables_dir("odd")
+    results = []
+    for partitions in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(
+                [
+                    Counter(tuple(r) for r in query(spark, root).collect())
+                    for query in (reports.expanded_rel_outgoing, analytics.cluster_tags, analytics.member_net_flow)
+                ]
+            )
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
