@@ -25,12 +25,13 @@ def reach_within(starts: DataFrame, edges: DataFrame, k: int, policy: JoinPolicy
     Each round expands only the new frontier: the distinct frontier nodes
     select the edges leaving them (a broadcast semi join when the frontier
     is small, so the edge table is scanned map-side), those edges are joined
-    back to the groups, and nodes already visited by the group are removed.
+    back to the groups, and nodes already visited by the group (the union of
+    the earlier, checkpointed frontiers) are removed.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
-    visited = materialize(starts.where(F.col("node").isNotNull()).select("group", "node").distinct())
-    frontier = visited
+    frontier = materialize(starts.where(F.col("node").isNotNull()).select("group", "node").distinct())
+    rounds = [frontier]
     found: list[DataFrame] = []
     step_edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     for hop in range(1, k + 1):
@@ -38,11 +39,14 @@ def reach_within(starts: DataFrame, edges: DataFrame, k: int, policy: JoinPolicy
         leaving = step_edges.join(small(nodes, fits(nodes, policy)), "src", "left_semi")
         by_group = frontier.select("group", F.col("node").alias("src"))
         reached = by_group.join(leaving, "src").select("group", F.col("dst").alias("node")).distinct()
+        visited = rounds[0]
+        for earlier in rounds[1:]:
+            visited = visited.unionByName(earlier)
         fresh = materialize(reached.join(visited, ["group", "node"], "left_anti"))
         if fresh.isEmpty():
             break
         found.append(fresh.withColumn("hop", F.lit(hop)))
-        visited = materialize(visited.unionByName(fresh))
+        rounds.append(fresh)
         frontier = fresh
     if not found:
         return starts.sparkSession.createDataFrame([], "group string, node string, hop int").select(
