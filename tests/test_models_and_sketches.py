@@ -45,6 +45,36 @@ def test_category_model_beats_chance_on_held_out_clusters(spark):
     assert predicted.count() == clusters.count() - tags.count()
 
 
+def built_addresses(spark, n=800):
+    """Made-up addresses: ransom receivers take in far more than they spend, quickly, over few payments."""
+    rng = random.Random(11)
+    rows, receivers = [], []
+    for i in range(n):
+        receiver = i % 8 == 0
+        received = int(rng.uniform(5e7, 9e7) if receiver else rng.uniform(1e5, 5e6))
+        spent = int(received * (rng.uniform(0.9, 1.0) if receiver else rng.uniform(0.0, 0.5)))
+        span = rng.uniform(1, 5) if receiver else rng.uniform(100, 1000)
+        first = (b"\x00", 1, 1_400_000_000)
+        last = (b"\x01", 2, 1_400_000_000 + int(span * 86400))
+        n_in = rng.randint(1, 4) if receiver else rng.randint(10, 200)
+        rows.append((f"a{i}", n_in, n_in, first, last, (received, None, None), (spent, None, None)))
+        if receiver:
+            receivers.append(f"a{i}")
+    return spark.createDataFrame(rows, schemas.ADDRESSES), receivers
+
+
+def test_receiver_scores_rank_hidden_receivers_high(spark):
+    addresses, receivers = built_addresses(spark)
+    known, hidden = receivers[::2], set(receivers[1::2])
+    members = spark.createDataFrame([(a, "Made", 1) for a in known], schemas.MEMBERS)
+    scores = {r["address"]: r["score"] for r in classifiers.receiver_scores(addresses, members).collect()}
+    assert set(scores) == {f"a{i}" for i in range(800)} - set(known)
+    positives = [scores[a] for a in hidden]
+    negatives = [s for a, s in scores.items() if a not in hidden]
+    wins = sum(p > q for p in positives for q in negatives)
+    assert wins / (len(positives) * len(negatives)) > 0.9
+
+
 def test_receiver_scores_cover_every_other_address(spark):
     root = tables_dir("sf0.01")
     ex = Extraction.open(spark, root)

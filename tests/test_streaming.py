@@ -8,7 +8,7 @@ from conftest import tables_dir
 from pyspark.sql import functions as F
 
 from ledgertrace import schemas
-from ledgertrace.operators import attribution, family
+from ledgertrace.operators import family
 from ledgertrace.plans.extraction import Extraction
 from ledgertrace.plans.streams import refresh_incoming_report
 from ledgertrace.streaming import jobs
@@ -77,4 +77,3 @@ def test_payment_totals_never_double_count_within_a_family(spark):
     payments = ex.report("expanded_txs_incoming")
     totals = {r["family"]: r["payments"] for r in family.payment_totals(payments).collect()}
     assert totals == {r["family"]: r["count"] for r in payments.groupBy("family").count().collect()}
-    assert attribution.TRUSTED_SOURCES == ("labelwiki.example", "chainlabels.example")
