@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertrace.operators import approx, attribution, family, ledger, watchlist
+from ledgertrace.operators import approx, asof, attribution, family, ledger, watchlist
 from ledgertrace.plans.extraction import Extraction
 from ledgertrace.plans.reports import (
     CLUSTER_TAGS_CTE,
@@ -535,3 +535,29 @@ def ransom_payer_clusters(spark: SparkSession, root: str) -> DataFrame:
     ex = _extraction(spark, root)
     txs = ledger.replay_dedup(ex.ledger.txs.select("tx_hash", "height", "timestamp", "inputs", "outputs"), ex.policy)
     return family.payer_clusters(ex.members.df, txs, ex.ledger.address_clusters, ex.members.broadcast, ex.policy)
+
+
+# -- how fast ransom moves on ----------------------------------------------------
+
+PAYMENT_CASHOUT_DELAY_SQL = f"""WITH {MEMBERS_CTE},
+{legs_cte('outputs', 'outs')},
+{legs_cte('inputs', 'ins')},
+received AS (
+    SELECT o.address, m.family, lower(hex(o.tx_hash)) AS tx_hash, o."timestamp", o.value AS value_satoshi,
+           o."timestamp" AS ts
+    FROM outs o JOIN members m ON o.address = m.address),
+spends AS (
+    SELECT DISTINCT i.address, i."timestamp" AS t
+    FROM ins i WHERE i.address IN (SELECT address FROM members))
+SELECT r.address, r.family, r.tx_hash, r."timestamp", r.value_satoshi, s.t AS first_spend_ts,
+       CAST(s.t AS BIGINT) - r."timestamp" AS delay_seconds
+FROM received r ASOF LEFT JOIN spends s ON r.address = s.address AND s.t >= r.ts"""
+
+
+def payment_cashout_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment to a widened seed address with the first later spend from that address and the delay."""
+    ex = _extraction(spark, root)
+    received = ex.report("expanded_txs_incoming").select("address", "family", "tx_hash", "timestamp", "value_satoshi")
+    spends = ex.report("expanded_txs_outgoing").select("address", "timestamp")
+    timed = asof.first_at_or_after(received, spends, "address", "timestamp", "first_spend_ts")
+    return timed.withColumn("delay_seconds", F.col("first_spend_ts").cast("bigint") - F.col("timestamp"))

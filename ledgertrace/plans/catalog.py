@@ -39,6 +39,7 @@ QUERIES: dict[str, Query] = {
         "collector_inflow_from_families",
         "member_net_flow",
         "ransom_payer_clusters",
+        "payment_cashout_delay",
         "exclude_families",
         "seed_clusters",
         "watchlist_counts",

@@ -74,6 +74,7 @@ CASES = {
     "dangling_reference_audit": (analytics.dangling_reference_audit, analytics.DANGLING_REFERENCE_AUDIT_SQL),
     "cluster_relations_rollup": (analytics.cluster_relations_rollup, analytics.CLUSTER_RELATIONS_ROLLUP_SQL),
     "ransom_payer_clusters": (analytics.ransom_payer_clusters, analytics.RANSOM_PAYER_CLUSTERS_SQL),
+    "payment_cashout_delay": (analytics.payment_cashout_delay, analytics.PAYMENT_CASHOUT_DELAY_SQL),
     "money_trail_hops": (graphs.money_trail_hops, graphs.MONEY_TRAIL_HOPS_SQL),
     "cluster_trail_hops": (graphs.cluster_trail_hops, graphs.CLUSTER_TRAIL_HOPS_SQL),
     "exchange_cashout_hops": (graphs.exchange_cashout_hops, graphs.EXCHANGE_CASHOUT_HOPS_SQL),
