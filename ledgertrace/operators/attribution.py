@@ -80,7 +80,9 @@ def tag_source_profile(tags: DataFrame, address_clusters: DataFrame, policy: Joi
     by_source = flagged.groupBy("source").agg(
         F.sum("rows").cast("bigint").alias("tag_rows"),
         F.count("address").alias("addresses"),
-        F.coalesce(F.sum(F.when(F.col("cluster").isNotNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("clustered_rows"),
+        F.coalesce(F.sum(F.when(F.col("cluster").isNotNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("clustered_rows"),
         F.sum("null_tags").cast("bigint").alias("null_tags"),
     )
     distinct_tags = (

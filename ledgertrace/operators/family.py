@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgertrace.functions.columns import sorted_set_text, split_list, utc_month
 from ledgertrace.operators.attribution import tags_of_clusters
 from ledgertrace.operators.joins import fits, lookup_clusters, small
+from ledgertrace.operators.ledger import both_sides
 from ledgertrace.session import JoinPolicy
 
 
@@ -127,27 +128,24 @@ def member_net_flow(members: DataFrame, txs: DataFrame, broadcast: bool) -> Data
     Both leg sides are read in one scan of the ledger: the two arrays are
     tagged and concatenated per transaction before unnesting.
     """
-    empty = F.array().cast("array<struct<address:string,value:bigint>>")
-
-    def tagged(side: str, sign: int):
-        return F.transform(
-            F.coalesce(F.col(side), empty),
-            lambda leg: F.struct(leg["address"].alias("address"), leg["value"].alias("value"), F.lit(sign).alias("side")),
-        )
-
-    legs = txs.select(F.inline(F.concat(tagged("outputs", 1), tagged("inputs", -1)))).where(
-        F.col("address").isNotNull()
-    )
+    legs = both_sides(txs).where(F.col("address").isNotNull())
     keyed = members.where(F.col("address").isNotNull()).select("address", "family")
     matched = legs.join(small(keyed, broadcast), "address")
     flows = matched.groupBy("address", "family").agg(
-        F.sum(F.when(F.col("side") == 1, F.col("value"))).alias("received"),
-        F.sum(F.when(F.col("side") == -1, F.col("value"))).alias("spent"),
+        F.sum(F.when(F.col("side") == "out", F.col("value"))).alias("received"),
+        F.sum(F.when(F.col("side") == "in", F.col("value"))).alias("spent"),
     )
     joined = members.where(F.col("address").isNotNull()).join(flows, ["address", "family"], "left")
     received = F.coalesce("received", F.lit(0)).cast("bigint")
     spent = F.coalesce("spent", F.lit(0)).cast("bigint")
-    return joined.select("address", "family", "cluster", received.alias("received"), spent.alias("spent"), (received - spent).alias("net"))
+    return joined.select(
+        "address",
+        "family",
+        "cluster",
+        received.alias("received"),
+        spent.alias("spent"),
+        (received - spent).alias("net"),
+    )
 
 
 def payer_clusters(

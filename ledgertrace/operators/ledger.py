@@ -79,7 +79,9 @@ def both_sides(txs: DataFrame) -> DataFrame:
     def tagged(side: str, label: str) -> Column:
         return F.transform(
             F.coalesce(F.col(side), _empty_legs()),
-            lambda leg: F.struct(leg["address"].alias("address"), leg["value"].alias("value"), F.lit(label).alias("side")),
+            lambda leg: F.struct(
+                leg["address"].alias("address"), leg["value"].alias("value"), F.lit(label).alias("side")
+            ),
         )
 
     return txs.select("tx_hash", "timestamp", F.inline(F.concat(tagged("inputs", "in"), tagged("outputs", "out"))))
@@ -159,7 +161,13 @@ def address_stats_reconciliation(addresses: DataFrame, totals: DataFrame) -> Dat
         | ~F.col("total_received_satoshi").eqNullSafe(F.col("ledger_received"))
     )
     return joined.where(differs).select(
-        "address", "no_incoming_txs", "ledger_in", "no_outgoing_txs", "ledger_out", "total_received_satoshi", "ledger_received"
+        "address",
+        "no_incoming_txs",
+        "ledger_in",
+        "no_outgoing_txs",
+        "ledger_out",
+        "total_received_satoshi",
+        "ledger_received",
     )
 
 
@@ -251,7 +259,8 @@ def dangling_references(
             part = values.where(F.col("value").isNotNull()).select(F.lit(kind).alias("reference"), "value")
             stacked = part if stacked is None else stacked.unionByName(part)
         counted = stacked.groupBy("reference", "value").agg(F.count(F.lit(1)).alias("n"))
-        found = entity_keys.select(F.col(entity_keys.columns[0]).alias("value")).distinct().withColumn("found", F.lit(True))
+        keys = entity_keys.select(F.col(entity_keys.columns[0]).alias("value")).distinct()
+        found = keys.withColumn("found", F.lit(True))
         matched = counted.join(found, "value", "left")
         missing = F.col("found").isNull()
         return matched.groupBy("reference").agg(

@@ -198,7 +198,8 @@ CLUSTER_TAGS_SQL = f"WITH {CLUSTER_TAGS_CTE}\nSELECT * FROM cluster_tags"
 CLUSTER_TAG_CONFLICTS_SQL = f"""WITH {CLUSTER_TAGS_CTE},
 c AS (SELECT cluster,
              CAST(CASE WHEN tags = '' THEN 0 ELSE len(string_split(tags, '|')) END AS BIGINT) AS tag_names,
-             CAST(CASE WHEN categories = '' THEN 0 ELSE len(string_split(categories, '|')) END AS BIGINT) AS category_count,
+             CAST(CASE WHEN categories = '' THEN 0 ELSE len(string_split(categories, '|')) END AS BIGINT)
+                 AS category_count,
              tags, categories
       FROM cluster_tags)
 SELECT * FROM c WHERE tag_names >= 2 OR category_count >= 2"""
@@ -313,7 +314,8 @@ WHERE a.no_incoming_txs IS DISTINCT FROM t.ledger_in
    OR a.no_outgoing_txs IS DISTINCT FROM t.ledger_out
    OR struct_extract(a.total_received, 'satoshi') IS DISTINCT FROM t.ledger_received"""
 
-CLUSTER_SIZE_RECONCILIATION_SQL = """WITH m AS (SELECT cluster, count(*) AS mapped FROM address_clusters GROUP BY cluster)
+CLUSTER_SIZE_RECONCILIATION_SQL = """WITH m AS (
+    SELECT cluster, count(*) AS mapped FROM address_clusters GROUP BY cluster)
 SELECT coalesce(c.cluster, m.cluster) AS cluster, c.no_addresses AS stored, coalesce(m.mapped, 0) AS mapped,
        coalesce(m.mapped, 0) - c.no_addresses AS diff
 FROM clusters c FULL OUTER JOIN m ON c.cluster = m.cluster"""

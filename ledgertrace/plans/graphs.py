@@ -47,12 +47,15 @@ def exchange_cashout_hops(spark: SparkSession, root: str, k: int = CASHOUT_HOPS)
     """
     ex = Extraction.open(spark, root)
     trail = money_trail(ex, k)
-    exchanges = ex.tags_by_cluster.where(F.array_contains(split_list("categories"), EXCHANGE_CATEGORY)).select("cluster")
+    is_exchange = F.array_contains(split_list("categories"), EXCHANGE_CATEGORY)
+    exchanges = ex.tags_by_cluster.where(is_exchange).select("cluster")
     located = lookup_clusters(trail, "address", ex.ledger.address_clusters, "cluster", ex.policy, how="inner")
     hits = located.join(exchanges, "cluster", "left_semi")
     per_hop = hits.groupBy("family", "cluster", "hop").agg(F.count(F.lit(1)).alias("addresses"))
     nearest = per_hop.groupBy("family", "cluster").agg(F.min(F.struct("hop", "addresses")).alias("best"))
-    return nearest.select("family", "cluster", F.col("best.hop").alias("hop"), F.col("best.addresses").alias("addresses"))
+    return nearest.select(
+        "family", "cluster", F.col("best.hop").alias("hop"), F.col("best.addresses").alias("addresses")
+    )
 
 
 def multi_input_clustering(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +96,8 @@ hits AS (SELECT b.family, c.cluster, b.hop
          WHERE b.hop >= 1 AND c.cluster IN (
              SELECT cluster FROM cluster_tags WHERE list_contains(string_split(categories, '|'), 'exchange')))
 SELECT family, cluster, CAST(min(hop) AS INTEGER) AS hop,
-       count(*) FILTER (WHERE hop = (SELECT min(h.hop) FROM hits h WHERE h.family = hits.family AND h.cluster = hits.cluster)) AS addresses
+       count(*) FILTER (WHERE hop = (
+           SELECT min(h.hop) FROM hits h WHERE h.family = hits.family AND h.cluster = hits.cluster)) AS addresses
 FROM hits GROUP BY family, cluster"""
 
 MULTI_INPUT_CLUSTERING_SQL = """WITH RECURSIVE numbered AS (

@@ -179,7 +179,9 @@ def report_compaction(spark: SparkSession, root: str, num_files: int = 1) -> Dat
     src = work_dir(spark, "extraction")
     dst = work_dir(spark, "compacted")
     extraction_job(spark, root, src)
-    compacted = for_each_report(spark, lambda name: sink.compact_report(spark, src, dst, name, num_files), WATCHLIST_REPORTS)
+    compacted = for_each_report(
+        spark, lambda name: sink.compact_report(spark, src, dst, name, num_files), WATCHLIST_REPORTS
+    )
     rows = [(name, files, count) for name, (files, count) in zip(WATCHLIST_REPORTS, compacted)]
     return spark.createDataFrame(rows, "report string, files int, rows bigint")
 
