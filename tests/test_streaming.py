@@ -77,3 +77,34 @@ def test_payment_totals_never_double_count_within_a_family(spark):
     payments = ex.report("expanded_txs_incoming")
     totals = {r["family"]: r["payments"] for r in family.payment_totals(payments).collect()}
     assert totals == {r["family"]: r["count"] for r in payments.groupBy("family").count().collect()}
+
+
+def test_hourly_inflow_drops_rows_later_than_the_bound(spark, scratch):
+    """Made-up payments arriving in three batches; one row comes five hours late and is dropped."""
+    hour = 3600
+    base = 1_500_000_000 - 1_500_000_000 % hour
+    members = spark.createDataFrame([("1pay", "Made", 1)], schemas.MEMBERS)
+
+    def tx(i, offset, value):
+        return (bytes([i]), i, base + offset, [], [("1pay", value)])
+
+    batches = [
+        [tx(1, 0, 10), tx(2, 600, 20), tx(3, 5 * hour, 30)],
+        [tx(4, 4 * hour + 60, 40), tx(5, 10 * hour, 50)],
+        [tx(6, 60, 60), tx(7, 9 * hour, 70), tx(8, 14 * hour, 80)],
+    ]
+    landing = f"{scratch}/landing"
+    out, checkpoint = f"{scratch}/windows", f"{scratch}/cp"
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.LEDGER_TXS).write.parquet(f"{landing}/arrival={number}")
+        stream = jobs.ledger_stream(spark, f"{landing}/*")
+        windows = jobs.hourly_family_inflow(jobs.payment_alerts(members, stream, True), "3 hours")
+        jobs.append_to_table(windows, out, checkpoint).awaitTermination()
+    got = {
+        int(r["window_start"].timestamp()) - base: (r["payments"], r["satoshi"])
+        for r in spark.read.parquet(out).collect()
+    }
+    # After batch 2 the watermark is 10h - 3h = 7h: the 0h window (10 + 20) and the 4h and 5h
+    # windows are final; the row at 0h in batch 3 is later than the bound and never counted.
+    # After batch 3 the watermark is 14h - 3h = 11h, which also closes the 9h and 10h windows.
+    assert got == {0: (2, 30), 4 * hour: (1, 40), 5 * hour: (1, 30), 9 * hour: (1, 70), 10 * hour: (1, 50)}
