@@ -99,14 +99,15 @@ def co_spend_components(txs: DataFrame, max_rounds: int = 100) -> DataFrame:
             .agg(F.min("nl").alias("nl"))
         )
         lowered = label.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+            F.col("label").alias("old"),
         )
         parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parent, "label").select("node", F.least("label", "grand").alias("label"))
+        jumped = lowered.join(parent, "label").select("node", F.least("label", "grand").alias("label"), "old")
         nxt = materialize(jumped)
-        changed = nxt.join(label.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        label = nxt
-        if changed.isEmpty():
+        label = nxt.select("node", "label")
+        if nxt.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
