@@ -71,15 +71,21 @@ _MANIFEST = "_job/manifest"
 _COUNTS = "_job/watchlist_counts"
 
 
-def _input_fingerprint(spark: SparkSession, root: str) -> list[str]:
-    """Path, size and modification time of every input file (metadata only)."""
+def _input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Path, size and modification time of every input file, hashed on the executors.
+
+    The per-file hashes are combined by an order-independent sum, so however
+    many files the inputs have, one row comes back to the driver.  File
+    contents are never read.
+    """
     listing = spark.read.format("binaryFile").load([f"{root.rstrip('/')}/{n}.parquet" for n in JOB_INPUTS])
-    rows = listing.select("path", "length", F.col("modificationTime").cast("string")).collect()
-    return sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in rows)
+    per_file = F.xxhash64("path", "length", F.col("modificationTime").cast("long")).cast("decimal(38,0)")
+    row = listing.agg(F.count(F.lit(1)).alias("files"), F.sum(per_file).alias("digest")).first()
+    return f"{row['files']}:{row['digest']}"
 
 
 def run_fingerprint(spark: SparkSession, root: str, denied: Iterable[str], trusted: Iterable[str]) -> str:
-    text = "\n".join([*_input_fingerprint(spark, root), "denied=" + "|".join(denied), "trusted=" + "|".join(trusted)])
+    text = "\n".join([_input_fingerprint(spark, root), "denied=" + "|".join(denied), "trusted=" + "|".join(trusted)])
     return hashlib.sha256(text.encode()).hexdigest()
 
 
