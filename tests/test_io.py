@@ -114,6 +114,8 @@ def test_job_resumes_after_a_stop(spark, hand_root, scratch):
     partial.write.mode("append").csv(sink.report_path(out, broken))
     result = job.extraction_job(spark, hand_root, out, trusted_sources=TRUSTED, resume=True)
     assert {r["report"]: r["rows"] for r in result.collect()} == expected
+    counts = {r["watchlist"]: (r["pairs"], r["rows"]) for r in spark.read.parquet(f"{out}/_job/watchlist_counts").collect()}
+    assert counts == {"seed": (7, 8), "collector": (3, 3)}
     for name in WATCHLIST_REPORTS:
         assert sink.read_report(spark, out, name, job.REPORT_SCHEMAS[name]).count() == expected[name]
         assert sink.read_header_sidecar(spark, out, name) == job.REPORT_SCHEMAS[name].fieldNames()

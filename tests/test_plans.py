@@ -22,15 +22,16 @@ def scan_lines(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_broadcast_payments_do_not_shuffle_the_ledger(spark):
+@pytest.mark.parametrize("side, other", [("outputs", "inputs"), ("inputs", "outputs")])
+def test_broadcast_payments_do_not_shuffle_the_ledger(spark, side, other):
     ex = Extraction(Ledger(spark, tables_dir("sf0.01")), JoinPolicy(1_000_000))
     assert ex.members.broadcast
-    plan = plan_of(flows.incoming_payments(ex.members.df, ex.ledger.txs, True))
+    plan = plan_of(flows.member_payments(ex.members.df, ex.ledger.txs, side, True))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
     (scan,) = scan_lines(plan, "ledger_txs")
     read_schema = re.search(r"ReadSchema: (struct<.*>)", scan).group(1)
-    assert "outputs" in read_schema and "inputs" not in read_schema and "height" not in read_schema
+    assert side in read_schema and other not in read_schema and "height" not in read_schema
 
 
 def test_oversized_members_fall_back_to_a_shuffle_join(spark):
