@@ -250,7 +250,8 @@ def dangling_references(
 
     Each mapping gives a one-column frame ``value`` of referencing values.
     References are first counted per distinct value (hot addresses collapse
-    map-side), then matched once against the entity keys.
+    map-side), then matched once against the entity keys.  Every kind gets a
+    row, with zeros when it has no references.
     """
 
     def audit(refs: Mapping[str, DataFrame], entity_keys: DataFrame) -> DataFrame:
@@ -269,7 +270,17 @@ def dangling_references(
             F.count_if(missing).cast("bigint").alias("distinct_missing"),
         )
 
-    return audit(address_refs, addresses.select("address")).unionByName(audit(cluster_refs, clusters.select("cluster")))
+    counted = audit(address_refs, addresses.select("address")).unionByName(
+        audit(cluster_refs, clusters.select("cluster"))
+    )
+    kinds = addresses.sparkSession.createDataFrame(
+        [(kind,) for kind in [*address_refs, *cluster_refs]], "reference string"
+    )
+    every = kinds.join(counted, "reference", "left")
+    return every.select(
+        "reference",
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("references", "missing", "distinct_missing")),
+    )
 
 
 def cluster_relations_rollup(address_relations: DataFrame, address_clusters: DataFrame) -> DataFrame:

@@ -371,13 +371,19 @@ crefs AS (
     UNION ALL SELECT 'cluster_relation_dst', dst_cluster FROM cluster_relations),
 c AS (SELECT r.reference, r.value, x.cluster IS NULL AS missing
       FROM crefs r LEFT JOIN (SELECT DISTINCT cluster FROM clusters) x ON x.cluster = r.value
-      WHERE r.value IS NOT NULL)
-SELECT reference, count(*) AS "references", count(*) FILTER (WHERE missing) AS missing,
-       count(DISTINCT value) FILTER (WHERE missing) AS distinct_missing
-FROM a GROUP BY reference
-UNION ALL
-SELECT reference, count(*), count(*) FILTER (WHERE missing), count(DISTINCT value) FILTER (WHERE missing)
-FROM c GROUP BY reference"""
+      WHERE r.value IS NOT NULL),
+counted AS (
+    SELECT reference, count(*) AS n, count(*) FILTER (WHERE missing) AS m,
+           count(DISTINCT value) FILTER (WHERE missing) AS d
+    FROM a GROUP BY reference
+    UNION ALL
+    SELECT reference, count(*), count(*) FILTER (WHERE missing), count(DISTINCT value) FILTER (WHERE missing)
+    FROM c GROUP BY reference),
+kinds(reference) AS (VALUES ('output_leg'), ('input_leg'), ('relation_src'), ('relation_dst'), ('tag'), ('seed'),
+    ('collector'), ('address_cluster'), ('cluster_relation_src'), ('cluster_relation_dst'))
+SELECT k.reference, coalesce(c.n, 0) AS "references", coalesce(c.m, 0) AS missing,
+       coalesce(c.d, 0) AS distinct_missing
+FROM kinds k LEFT JOIN counted c ON c.reference = k.reference"""
 
 CLUSTER_RELATIONS_ROLLUP_SQL = """SELECT s.cluster AS src_cluster, d.cluster AS dst_cluster, count(*) AS edges,
        CAST(sum(r.no_transactions) AS BIGINT) AS no_transactions,
