@@ -69,6 +69,7 @@ QUERIES: dict[str, Query] = {
         "cluster_trail_hops",
         "exchange_cashout_hops",
         "multi_input_clustering",
+        "collector_family_reach",
     )},
     **{name: getattr(models, name) for name in ("cluster_category_classifier", "family_address_classifier")},
     **{name: getattr(streams, name) for name in (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertrace.functions.columns import split_list
+from ledgertrace.functions.columns import sorted_set_text, split_list
 from ledgertrace.operators import graph
 from ledgertrace.operators.joins import lookup_clusters
 from ledgertrace.plans.extraction import Extraction
@@ -58,6 +58,25 @@ def exchange_cashout_hops(spark: SparkSession, root: str, k: int = CASHOUT_HOPS)
     )
 
 
+def collector_family_reach(spark: SparkSession, root: str, k: int = DEFAULT_HOPS) -> DataFrame:
+    """Per collector address reached by family money within ``k`` hops: the families, their count and the fewest hops.
+
+    A collector that gathers money from several families points to one
+    operator behind them.  Collector addresses that are themselves widened
+    seed addresses of a family count for that family at hop 0.
+    """
+    ex = Extraction.open(spark, root)
+    trail = money_trail(ex, k)
+    own = ex.members.df.where(F.col("address").isNotNull()).select("family", "address", F.lit(0).alias("hop"))
+    collectors = ex.ledger.collectors.select("address").where(F.col("address").isNotNull()).distinct()
+    reached = trail.unionByName(own).join(collectors, "address", "left_semi")
+    return reached.groupBy("address").agg(
+        F.count_distinct("family").alias("family_count"),
+        sorted_set_text("family").alias("families"),
+        F.min("hop").alias("min_hop"),
+    )
+
+
 def multi_input_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Ownership clusters derived from the ledger by the multi-input rule."""
     return graph.co_spend_components(Ledger(spark, root).txs)
@@ -114,3 +133,11 @@ reach(src, dst) AS (
     SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst)
 SELECT src AS address, min(dst) AS representative, count(DISTINCT dst) AS size
 FROM reach GROUP BY src"""
+
+
+COLLECTOR_FAMILY_REACH_SQL = _trail_sql(DEFAULT_HOPS) + """
+SELECT b.address, count(DISTINCT b.family) AS family_count,
+       string_agg(DISTINCT b.family, '|' ORDER BY b.family) AS families, CAST(min(b.hop) AS INTEGER) AS min_hop
+FROM best b
+WHERE b.address IN (SELECT address FROM collector_addresses WHERE address IS NOT NULL)
+GROUP BY b.address"""

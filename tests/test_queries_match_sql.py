@@ -76,6 +76,7 @@ CASES = {
     "ransom_payer_clusters": (analytics.ransom_payer_clusters, analytics.RANSOM_PAYER_CLUSTERS_SQL),
     "payment_cashout_delay": (analytics.payment_cashout_delay, analytics.PAYMENT_CASHOUT_DELAY_SQL),
     "money_trail_hops": (graphs.money_trail_hops, graphs.MONEY_TRAIL_HOPS_SQL),
+    "collector_family_reach": (graphs.collector_family_reach, graphs.COLLECTOR_FAMILY_REACH_SQL),
     "cluster_trail_hops": (graphs.cluster_trail_hops, graphs.CLUSTER_TRAIL_HOPS_SQL),
     "exchange_cashout_hops": (graphs.exchange_cashout_hops, graphs.EXCHANGE_CASHOUT_HOPS_SQL),
     "multi_input_clustering": (graphs.multi_input_clustering, graphs.MULTI_INPUT_CLUSTERING_SQL),
