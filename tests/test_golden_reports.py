@@ -95,3 +95,13 @@ def test_expansion_and_cluster_tags(spark, hand_root):
         [(a, f, 1) for a in ("a1", "a2", "a3") for f in BOTH] + [("s1", "Alpha", None), ("ghost", "Gamma", None)]
     )
     assert Counter(tuple(r) for r in ex.tags_by_cluster.collect()) == Counter([G1, G2, G3])
+
+
+def test_family_totals_count_shared_clusters_for_both_families(spark, hand_root):
+    from ledgertrace.operators import family
+
+    ex = extraction(spark, hand_root, 1_000)
+    inflow = {r["family"]: tuple(r)[1:] for r in family.payment_totals(ex.report("expanded_txs_incoming")).collect()}
+    assert inflow == {"Alpha": (4, 3, 3, 170, 1000, 3000), "Beta": (3, 2, 2, 130, 1000, 2000)}
+    outflow = {r["family"]: tuple(r)[1:] for r in family.payment_totals(ex.report("expanded_txs_outgoing")).collect()}
+    assert outflow == {"Alpha": (3, 2, 2, 100, 2000, 4000), "Beta": (2, 1, 1, 100, 2000, 2000)}
