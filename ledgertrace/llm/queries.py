@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertrace.llm.language import identify_language, train_language
+from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.sampling import held_out
 from ledgertrace.llm.token_counts import count_tokens
@@ -61,3 +62,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents")
     model = train_language(docs.where(~held_out()))
     return identify_language(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(table(spark, tables, "documents"))
