@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgertrace.operators.components import connected_components
 from ledgertrace.operators.joins import fits, small
 from ledgertrace.session import JoinPolicy, materialize
 
@@ -60,7 +61,7 @@ def reach_within(starts: DataFrame, edges: DataFrame, k: int, policy: JoinPolicy
     return out
 
 
-def co_spend_components(txs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def co_spend_components(txs: DataFrame) -> DataFrame:
     """Ownership clusters by the multi-input rule: addresses spent together share an owner.
 
     Returns (address, representative, size) for every non-NULL input
@@ -69,49 +70,11 @@ def co_spend_components(txs: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Each transaction links its input addresses to the smallest of them (a
     star, not every pair), which gives the same components; the star is
-    built inside each ledger row, so no leg is shuffled to find it.  Labels start at
-    each address's smallest neighbour and then alternate two steps until no
-    label changes: take the smallest label among neighbours, and jump to the
-    label of one's label.  Labels only decrease and always name an address of
-    the component, so the fixpoint labels every address with its component
-    minimum.
+    built inside each ledger row, so no leg is shuffled to find it.
     """
     spenders = F.array_distinct(F.filter(F.col("inputs.address"), lambda a: a.isNotNull()))
     per_tx = txs.select(spenders.alias("spenders")).where(F.size("spenders") > 0)
-    linked = per_tx.select(F.array_min("spenders").alias("root"), F.explode("spenders").alias("address"))
-    nodes = linked.select(F.col("address").alias("node")).distinct()
-    star = linked.where(F.col("address") != F.col("root")).select(F.col("address").alias("a"), F.col("root").alias("b"))
-    edges = materialize(
-        star.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(star.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
-    )
-    first = edges.groupBy("src").agg(F.min("dst").alias("nbr"))
-    label = materialize(
-        nodes.join(first.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least(F.col("node"), F.coalesce(F.col("nbr"), F.col("node"))).alias("label")
-        )
-    )
-    for _ in range(max_rounds):
-        spread = (
-            edges.join(label.select(F.col("node").alias("src"), F.col("label").alias("nl")), "src")
-            .groupBy("dst")
-            .agg(F.min("nl").alias("nl"))
-        )
-        lowered = label.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            F.col("label").alias("old"),
-        )
-        parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parent, "label").select("node", F.least("label", "grand").alias("label"), "old")
-        nxt = materialize(jumped)
-        label = nxt.select("node", "label")
-        if nxt.where(F.col("label") != F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return label.join(sizes, "label").select(
-        F.col("node").alias("address"), F.col("label").alias("representative"), "size"
-    )
+    linked = per_tx.select(F.explode("spenders").alias("address"), F.array_min("spenders").alias("root"))
+    clusters = materialize(connected_components(linked))
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return clusters.join(sizes, "component").select(F.col("node").alias("address"), F.col("component").alias("representative"), "size")

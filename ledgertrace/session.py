@@ -87,13 +87,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and read it back.
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor never forces the inputs to be
-    scanned again, and the result can be counted cheaply.
+    scanned again.  The stored frame has its real size, from which Spark picks
+    the join of whatever reads it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sized(df: DataFrame) -> tuple[DataFrame, int]:
