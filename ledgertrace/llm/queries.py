@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgertrace.llm.language import identify_language, train_language
 from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
+from ledgertrace.llm.passages import remove_repeated_passages
 from ledgertrace.llm.sampling import held_out
 from ledgertrace.llm.token_counts import count_tokens
 from ledgertrace.llm.token_files import token_index, write_token_files
@@ -67,3 +68,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes or more that also occur elsewhere."""
+    cut = remove_repeated_passages(table(spark, tables, "documents"), 200)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
