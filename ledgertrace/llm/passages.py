@@ -153,12 +153,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Cut every byte that lies in a repeated string of ``length`` bytes out of ``docs`` (doc_id, text).
 
-    Returns one row per input row: doc_id, n_bytes, kept (the remaining bytes, end to end) and removed, the
-    cut spans (start, length) in ascending order.  All copies of a passage go; strings are judged on the
+    Returns one row per input row: doc_id, n_bytes, kept (the remaining bytes, end to end), removed (the cut
+    spans, start and length, in ascending order) and row, a struct of all columns of ``docs`` but the text.  All copies of a passage go; strings are judged on the
     input.  A null text is empty, and texts shorter than ``length`` stay whole.  Rows that repeat each other
     are documents of their own, so they are copies.  Cuts may fall within a UTF-8 character.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    row = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("key"), row.alias("row"))
     spans = repeated_spans(texts, length).groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +177,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                 removed.append([{"start": int(a), "length": int(b - a)} for a, b in zip(edges[::2], edges[1::2], strict=True)])
                 kept.append(np.frombuffer(text, np.uint8)[~covered[1:-1]].tobytes())
             yield pa.record_batch(
-                [batch["doc_id"], pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})))],
-                names=["doc_id", "n_bytes", "kept", "removed"],
+                [pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))), batch["row"]],
+                names=["n_bytes", "kept", "removed", "row"],
             )
 
-    together = texts.join(materialize(spans), "key", "left").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "spans")
-    return together.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,length:long>>")
+    together = texts.join(materialize(spans), "key", "left").select("text", "spans", "row")
+    out = together.mapInArrow(cut, f"n_bytes long, kept binary, removed array<struct<start:long,length:long>>, row {texts.schema['row'].dataType.simpleString()}")
+    return out.select("row.doc_id", "n_bytes", "kept", "removed", "row")

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgertrace.llm.decontamination import find_leaks
 from ledgertrace.llm.language import identify_language, train_language
 from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
@@ -18,6 +19,7 @@ from ledgertrace.llm.sampling import held_out
 from ledgertrace.llm.token_counts import count_tokens
 from ledgertrace.llm.token_files import token_index, write_token_files
 from ledgertrace.llm.toxicity import score_toxicity, train_toxicity
+from ledgertrace.llm.vectors import near_vector_groups
 from ledgertrace.session import work_dir
 
 
@@ -75,3 +77,13 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     cut = remove_repeated_passages(table(spark, tables, "documents"), 200)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The links and the group of each embedding among those of its label."""
+    return near_vector_groups(table(spark, tables, "embeddings"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold benchmark items, exact or edited, with the passage."""
+    return find_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

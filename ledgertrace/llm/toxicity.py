@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped, text_buffers
 from ledgertrace.llm.sampling import sample_per_class
-from ledgertrace.llm.words import span_hashes, word_spans
+from ledgertrace.llm.words import bare_spans, span_hashes
 
 # A word is described by itself and by its first 4, 5 and 6 bytes, which inflected forms share.
 PREFIXES = (4, 5, 6)
@@ -38,20 +38,11 @@ class ToxicityModel:
 def _described(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Feature hashes (one row per word), the document and sentence of each word, and sentence ends."""
     raw, at = text_buffers(texts)
-    starts, ends = word_spans(raw, at)
-    # Punctuation around a word isn't part of it.
-    letter = np.ones(256, bool)
-    letter[:128] = np.char.isalnum(np.array([chr(i) for i in range(128)]))
-    inner = np.append(0, np.cumsum(letter[raw]))
-    trimmed = starts.copy()
-    for _ in range(3):
-        trimmed += (trimmed < ends) & ~letter[raw[np.minimum(trimmed, max(0, len(raw) - 1))]] if len(raw) else 0
-    last = trimmed + (inner[ends] - inner[trimmed])
-    last = np.minimum(last, ends)
-    kinds = [span_hashes(raw, trimmed, last, fold_case=True)]
+    starts, ends = bare_spans(raw, at)
+    kinds = [span_hashes(raw, starts, ends, fold_case=True)]
     for size in PREFIXES:
-        part = span_hashes(raw, trimmed, np.minimum(trimmed + size, last), fold_case=True) + np.uint64(size)
-        kinds.append(np.where(last - trimmed > size, part, np.uint64(0)))
+        part = span_hashes(raw, starts, np.minimum(starts + size, ends), fold_case=True) + np.uint64(size)
+        kinds.append(np.where(ends - starts > size, part, np.uint64(0)))
     doc = np.searchsorted(at, starts, "right") - 1
     stops = np.union1d(np.flatnonzero(_SENTENCE_END[raw]) + 1, at)
     return np.stack(kinds, 1), doc, np.searchsorted(stops, starts, "right"), stops, at
@@ -143,6 +134,24 @@ def train_toxicity(labelled: DataFrame, most_per_class: int = 4000, vocabulary:
     return ToxicityModel(features, weights, bias, leak)
 
 
+def toxicity_of(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each text, and the start, end and own score of its worst sentence (nan: none)."""
+    found, doc, sentence, stops, at = _described(texts)
+    index = _known(model.features, found)
+    word, kind = np.nonzero(index >= 0)
+    rows = np.unique(np.stack([sentence[word], index[word, kind], doc[word]], 1), axis=0)
+    where, begins = np.unique(rows[:, 0], return_index=True)
+    sums = np.add.reduceat(model.weights[rows[:, 1]], begins) if len(begins) else np.zeros(0)
+    p = 1 / (1 + np.exp(-np.clip(sums + model.bias, -30, 30)))
+    of = rows[begins, 2]
+    harmless = (1 - model.leak) * np.exp(np.bincount(of, np.log1p(-np.minimum(p, 1 - 1e-9)), len(texts)))
+    order = np.lexsort((where, -p, of))
+    top = order[np.unique(of[order], return_index=True)[1]]
+    worst = np.full((3, len(texts)), np.nan)
+    worst[:, of[top]] = stops[where[top] - 1] - at[of[top]], stops[where[top]] - at[of[top]], p[top]
+    return 1 - harmless, worst
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score and the worst sentence of every text of ``docs`` (doc_id, text).
 
@@ -154,23 +163,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in grouped(batch["text"]):
-                found, doc, sentence, stops, at = _described(batch["text"].slice(first, last - first))
-                index = _known(model.features, found)
-                word, kind = np.nonzero(index >= 0)
-                rows = np.unique(np.stack([sentence[word], index[word, kind], doc[word]], 1), axis=0)
-                where, begins = np.unique(rows[:, 0], return_index=True)
-                sums = np.add.reduceat(model.weights[rows[:, 1]], begins) if len(begins) else np.zeros(0)
-                p = 1 / (1 + np.exp(-np.clip(sums + model.bias, -30, 30)))
-                of = rows[begins, 2]
-                harmless = (1 - model.leak) * np.exp(np.bincount(of, np.log1p(-np.minimum(p, 1 - 1e-9)), last - first))
-                order = np.lexsort((where, -p, of))
-                top = order[np.unique(of[order], return_index=True)[1]]
-                worst = np.full((3, last - first), np.nan)
-                worst[:, of[top]] = stops[where[top] - 1] - at[of[top]], stops[where[top]] - at[of[top]], p[top]
-                spans = [pa.array(w, from_pandas=True) for w in worst]
+                scores, worst = toxicity_of(batch["text"].slice(first, last - first), model)
+                start, end, of_sentence = (pa.array(w, from_pandas=True) for w in worst)
                 yield pa.record_batch(
-                    [batch["doc_id"].slice(first, last - first).cast(pa.int64()), pa.array(1 - harmless), spans[0].cast(pa.int64()), spans[1].cast(pa.int64()), spans[2]],
+                    [batch["doc_id"].slice(first, last - first).cast(pa.int64()), pa.array(scores), start.cast(pa.int64()), end.cast(pa.int64()), of_sentence],
                     names=["doc_id", "score", "worst_start", "worst_end", "worst_score"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, worst_start long, worst_end long, worst_score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in grouped(batch["text"]):
+                part = batch.slice(first, last - first)
+                yield part.filter(pa.array(toxicity_of(part["text"], model)[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -27,6 +27,22 @@ def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return bounds[:-1][keep], bounds[1:][keep]
 
 
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[:128] = [not chr(i).isalnum() for i in range(128)]
+
+
+def bare_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of ``word_spans`` up to ASCII punctuation: from the first letter, digit or other character
+    of each word to the last before punctuation follows.  Words of punctuation alone are left out."""
+    starts, ends = word_spans(raw, at)
+    solid = np.flatnonzero(np.append(~_PUNCTUATION[raw], True))
+    first = solid[np.searchsorted(solid, starts)]
+    stops = np.flatnonzero(np.append(_PUNCTUATION[raw], True))
+    last = np.minimum(stops[np.searchsorted(stops, first)], ends)
+    keep = first < ends
+    return first[keep], last[keep]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Each 64-bit value scrambled by the splitmix64 finalizer, a one-to-one function."""
     x = x ^ (x >> np.uint64(30))
