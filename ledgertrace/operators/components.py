@@ -18,6 +18,13 @@ def _toward_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(lowest, "u")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at the most, and that has none itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below")), F.struct(F.col("v").alias("node"), F.lit(0).alias("below")))).alias("e"))
+    nodes = ends.select("e.*").groupBy("node").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return nodes.where("below > 1 or (below = 1 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node in ``edges`` (two columns of one type): (node, component).
 
@@ -33,16 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = materialize(edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     alone = now.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
     now = now.where("u > v")
-    seen = None
-    while True:
+    while not _settled(now):
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _toward_smallest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
         large = materialize(large.distinct())
         small = _toward_smallest(large).select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
         now = materialize(small.select("e.*").where("u > v").distinct())
-        state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if state == seen:
-            break
-        seen = state
     rooted = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return rooted.unionByName(rooted.select(F.col("component").alias("node"), "component")).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
