@@ -23,6 +23,24 @@ SKETCH = 64
 SHINGLE_WORDS = 5
 # Documents are linked if 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
+# 64-bit words of a document's parity sketch.
+PARITY_WORDS = 8
+
+
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """A bit array in which each hash has flipped one bit.
+
+    Two sets' arrays differ in at most as many bits as the sets differ in elements, so they can rule out
+    that sets are similar, without ever being wrong.
+    """
+    flips = np.bincount((mixed(hashes.view(np.uint64)) >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def _parity_allows(a: str, b: str, n: str, m: str) -> Column:
+    """Whether sets of ``n`` and ``m`` elements may be similar: their difference is at most (n + m) / 7."""
+    differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return differing * (100 + SIMILAR) <= (F.col(n) + F.col(m)) * (100 - SIMILAR)
 
 
 def _sets(docs: DataFrame, whole: bool) -> DataFrame:
@@ -42,11 +60,12 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(kept), pa.int64())),
                         *(pa.array(d, pa.int64()) for d in digests),
+                        pa.array([None if whole else parity(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n", "hashes", "digest", "digest2"],
+                    names=["doc_id", "n", "hashes", "digest", "digest2", "parity"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, n long, hashes array<long>, digest long, digest2 long")
+    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, n long, hashes array<long>, digest long, digest2 long, parity array<long>")
 
 
 def _alike(n: Column, m: Column, shared: Column) -> Column:
@@ -92,12 +111,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents with equal sets are represented by one.  Of each list, members are first compared with its
     smallest; only pairs that this leaves in different groups are compared after that, so a large group
     of copies costs a comparison per copy.  Lists of hashes that many documents share are only used for
-    documents that have too few rarer ones, as no similar pair shares only common hashes.
+    documents that have too few rarer ones, as no similar pair shares only common hashes.  A parity sketch
+    keeps pairs that can't be similar from leaving the join.
     """
     everything = materialize(_sets(docs, whole=False))
     same = ["n", "digest", "digest2"]
     classes = materialize(everything.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    first = materialize(everything.join(classes.select("rep", *same), [F.col("doc_id") == F.col("rep"), *(everything[c] == classes[c] for c in same)], "left_semi").select("doc_id", "n", "hashes"))
+    first = materialize(everything.join(classes.select("rep", *same), [F.col("doc_id") == F.col("rep"), *(everything[c] == classes[c] for c in same)], "left_semi").select("doc_id", "n", "hashes", "parity"))
 
     kept = first.select("doc_id", "n", F.explode("hashes").alias("hash"))
     common = kept.groupBy("hash").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
@@ -113,15 +133,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(keys.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = materialize(_sets(texts, whole=True).select("doc_id", "hashes"))
     links = _verified(stars.select("a", "b").distinct(), first, sets)
-    groups = materialize(connected_components(links))
+    groups = materialize(links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("component")))
 
     # Pairs that share a list but no group yet; members of a list's largest group needn't meet each other.
-    placed = materialize(keys.select("hash", "doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    placed = materialize(keys.select("hash", "doc_id", "n").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     sizes = placed.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("hash")
     mixed_lists = materialize(sizes.agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("hash", "largest"))
-    members = materialize(placed.join(mixed_lists, "hash"))
-    others = members.where("component != largest").select("hash", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other"))
-    met = members.join(others, "hash").where("component != other").where("component = largest or doc_id < x").where(fits)
+    members = materialize(placed.join(mixed_lists, "hash").join(first.select("doc_id", "parity"), "doc_id"))
+    others = members.where("component != largest").select("hash", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("parity").alias("other_parity"))
+    met = members.join(others, "hash").where("component != other").where("component = largest or doc_id < x").where(fits).where(_parity_allows("parity", "other_parity", "n", "m"))
     met = met.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
     more = _verified(materialize(met), first, sets)
     groups = materialize(connected_components(links.unionByName(more)))
