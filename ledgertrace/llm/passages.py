@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertrace.llm.encoding import grouped, text_buffers
+from ledgertrace.llm.encoding import grouped, ragged, text_buffers
 from ledgertrace.llm.repeats import repeated_starts
 from ledgertrace.llm.words import span_hashes
 from ledgertrace.session import materialize
@@ -41,9 +41,10 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(raw: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: text, first byte, bytes up to the last string's end, anchor, content."""
+    """Runs of strings with one anchor: text, first byte, bytes up to the last string's end, anchor, content, and
+    how far into the run the anchor is."""
     if len(raw) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     places = np.arange(len(raw) - ANCHOR + 1)
     hashes = span_hashes(raw, places, places + ANCHOR)
     # The place breaks ties: of equal windows the first counts, wherever the string lies.
@@ -54,7 +55,8 @@ def anchored_runs(raw: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
     ends = np.append(starts[1:], len(lowest)) + length - 1
     keep = whole[starts]
     starts, ends = starts[keep], ends[keep]
-    return text[starts], starts - at[text[starts]], ends - starts, hashes[lowest[starts].astype(np.int64)].view(np.int64), span_hashes(raw, starts, ends).view(np.int64)
+    anchors = lowest[starts].astype(np.int64)
+    return text[starts], starts - at[text[starts]], ends - starts, hashes[anchors].view(np.int64), span_hashes(raw, starts, ends).view(np.int64), anchors - starts
 
 
 def _by_group(rows: DataFrame, group: str, length: int) -> DataFrame:
@@ -108,46 +110,53 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             for first, last in grouped(batch["text"]):
                 raw, at = text_buffers(batch["text"].slice(first, last - first))
                 text, *rest = anchored_runs(raw, at, length)
-                yield pa.record_batch([batch["key"].slice(first, last - first).take(pa.array(text)), *map(pa.array, rest)], names=["key", "start", "length", "anchor", "content"])
+                yield pa.record_batch([batch["key"].slice(first, last - first).take(pa.array(text)), *map(pa.array, rest)], names=["key", "start", "length", "anchor", "content", "depth"])
 
-    found = materialize(docs.select("key", "text").mapInArrow(runs, "key long, start long, length long, anchor long, content long"))
+    found = materialize(docs.select("key", "text").mapInArrow(runs, "key long, start long, length long, anchor long, content long, depth long"))
     shared = materialize(_common(found, "anchor").drop("runs"))
-    contents = materialize(shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "length")).alias("one")))
+    contents = materialize(shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "length", "depth")).alias("one")))
     copied = shared.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("key", "start", "length")
 
     # One of each content stands for its copies.
     different = materialize(_common(contents, "anchor").select("anchor", "runs", "one.*"))
-    places = different.groupBy("key").agg(F.collect_list(F.struct("anchor", "runs", "start", "length")).alias("places"))
+    places = different.groupBy("key").agg(F.collect_list(F.struct("anchor", "runs", "start", "length", "depth")).alias("places"))
     pieces = docs.join(places, "key").select("key", F.col("text").cast("binary").alias("raw"), F.explode("places").alias("p"))
     pieces = materialize(pieces.select("key", "p.*", F.expr("substring(raw, cast(p.start + 1 as int), cast(p.length as int))").alias("piece")))
     compared = _by_group(pieces.where(F.col("runs") <= BLOCK_RUNS), "anchor", length)
 
-    # Of an anchor with very many contents, strings are first told apart 16 at a time by the bytes that all 16
-    # have, then one by one.
+    # Of an anchor with very many contents, strings are told apart 16 at a time by the bytes that all 16 have,
+    # in steps from the anchor, and where that leaves different contents together, one by one.
     def parted(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 raw, at = text_buffers(batch["piece"].cast(pa.large_binary()).view(pa.large_string()))
                 strings = np.maximum(0, np.diff(at) - length + 1)
-                count = -(-strings // width)
-                of = np.repeat(np.arange(len(count)), count)
-                begin = (np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)) * width
-                inside = np.minimum(width, strings[of] - begin)
-                first = at[of] + begin
-                core = span_hashes(raw, first + inside - 1, first + length).view(np.int64)
-                bounds = [raw[a : a + n].tobytes() for a, n in zip(first, inside + length - 1, strict=True)]
-                yield pa.record_batch(
-                    [batch["key"].take(pa.array(of)), pa.array(batch["start"].to_numpy()[of] + begin), pa.array(bounds, pa.binary()), pa.array(core)], names=["key", "start", "piece", "core"]
-                )
+                of = np.repeat(np.arange(len(strings)), strings)
+                begin = ragged(np.zeros(len(strings), np.int64), strings)
+                depth = batch["depth"].to_numpy()[of] - begin
+                first = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (np.diff(depth // width) != 0))[: len(of)])
+                inside = np.diff(np.append(first, len(of)))
+                of, begin, depth = of[first], begin[first], depth[first]
+                start = at[of] + begin
+                shared = start + depth % width
+                core = span_hashes(raw, shared, shared + length - width + 1) + (depth // width).astype(np.uint64)
+                content = span_hashes(raw, start, start + inside + length - 1)
+                size = inside + length - 1
+                bounds = pa.py_buffer(np.append(0, np.cumsum(size)).astype(np.int32))
+                pieces = pa.BinaryArray.from_buffers(pa.binary(), len(of), [None, bounds, pa.py_buffer(raw[ragged(start, size)])])
+                numbers = (batch["start"].to_numpy()[of] + begin, size, core.view(np.int64), content.view(np.int64), depth)
+                yield pa.record_batch([batch["key"].take(pa.array(of)), *map(pa.array, numbers), pieces], names=["key", "start", "length", "core", "content", "depth", "piece"])
 
         return part
 
-    schema = "key long, start long, piece binary, core long"
-    many = pieces.where(F.col("runs") > BLOCK_RUNS).select("key", "start", "piece")
+    spans = copied.unionByName(compared)
+    many = pieces.where(F.col("runs") > BLOCK_RUNS).select("key", "start", "depth", "piece")
     for width in (16, 1):
-        many = _common(materialize(many.mapInArrow(parted(width), schema)), "core").select("key", "start", "piece")
-    single = many.select("key", "start", F.lit(length).cast("long").alias("length"))
-    return copied.unionByName(compared).unionByName(single)
+        parts = materialize(_common(materialize(many.mapInArrow(parted(width), "key long, start long, length long, core long, content long, depth long, piece binary")), "core"))
+        contents = materialize(parts.groupBy("core", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "depth", "piece")).alias("one")))
+        spans = spans.unionByName(parts.join(contents.where("copies > 1").select("core", "content"), ["core", "content"], "left_semi").select("key", "start", "length"))
+        many = _common(contents, "core").select("one.*")
+    return spans
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -14,21 +14,33 @@ from ledgertrace.llm.encoding import ragged
 
 
 def bounded_suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
-    """Positions of ``codes`` in the order of their suffixes' first ``length`` codes, ties in any order."""
-    rank, depth = codes.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while depth < length:
+    """Positions of ``codes`` in the order of their suffixes' first ``length`` codes, ties in any order.
+
+    The depth of the order doubles, and only suffixes that are still tied are sorted again.
+    """
+    n = len(codes)
+    bits = int(codes.max(initial=0) + 1).bit_length()
+    depth = max(1, min(length, 63 // bits))
+    key = np.zeros(n, np.int64)
+    for k in range(depth):
+        key <<= bits
+        key[: max(0, n - k)] += codes[k:] + 1
+    order = np.argsort(key)
+    slots, rank = np.arange(n), np.empty(n, np.int64)
+    while True:
+        # ``slots`` are the places of the order that were just sorted by ``key``; a rank is a tie's first place.
+        ordered = key[order[slots]]
+        first = np.append(True, ordered[1:] != ordered[:-1])
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(first, np.arange(len(slots)), 0))]
+        slots = slots[~(first & np.append(first[1:], True))]
+        if depth >= length or not len(slots):
+            return order
         step = min(depth, length - depth)
-        ahead = np.zeros_like(rank)
-        ahead[:-step] = rank[step:] + 1
-        key = rank * (int(ahead.max()) + 1) + ahead
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+        tied = order[slots]
+        after = tied + step
+        key[tied] = rank[tied] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        order[slots] = tied[np.argsort(key[tied])]
         depth += step
-        if rank[order[-1]] == len(rank) - 1:
-            break
-    return order
 
 
 def repeated_starts(raw: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -44,7 +56,7 @@ def repeated_starts(raw: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     codes[inside] = raw.astype(np.int64) + count
     n = len(codes)
     order = bounded_suffix_order(codes, length)
-    transform = codes[order - 1]
+    transform = codes[order - 1].astype(np.uint16 if count + 256 <= 1 << 16 else np.int64)
     by_code = np.argsort(transform, kind="stable")
     step_back = np.empty(n, np.int64)
     step_back[by_code] = np.arange(n)
