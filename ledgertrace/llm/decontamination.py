@@ -59,15 +59,17 @@ class Items:
 def _rare_seeds(ids: np.ndarray, words: np.ndarray, bounds: np.ndarray, frequency: dict[int, int]) -> Items:
     """Keep the rarer half of each item's seeds, going by how often their words occur in the documents.
 
-    Judging by single words keeps a seed rare however often its item has leaked.
+    Judging by single words keeps a seed rare however often its item has leaked.  Seeds with a word that no
+    document has can't be found and don't take the place of others.
     """
-    log = np.log([frequency.get(int(w), 0) + 1.0 for w in words.view(np.int64)])
+    log = np.array([np.log(n) if (n := frequency.get(int(w), 0)) else np.inf for w in words.view(np.int64)])
     seeds, item, place = [], [], []
     for i in range(len(ids)):
         own = words[bounds[i] : bounds[i + 1]]
         found = _seeds(own)
         common = np.convolve(log[bounds[i] : bounds[i + 1]], np.ones(SEED_WORDS), "valid") if len(found) else np.zeros(0)
         chosen = np.argsort(common, kind="stable")[: -(-len(found) // 2)]
+        chosen = chosen[np.isfinite(common[chosen])]
         seeds.append(found[chosen])
         item.append(np.full(len(chosen), i))
         place.append(chosen)
