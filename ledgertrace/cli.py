@@ -21,6 +21,7 @@ from ledgertrace.plans.catalog import QUERIES
 from ledgertrace.plans.extraction import WATCHLIST_REPORTS
 from ledgertrace.session import build_session
 from ledgertrace.sinks import reports as sink
+from ledgertrace.sources.ledger import Ledger
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
@@ -30,6 +31,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     extract = commands.add_parser("extract", help="write the 13 watchlist reports")
     extract.add_argument("--tables", required=True)
     extract.add_argument("--out", required=True)
+    extract.add_argument("--seeds-csv", help="a headed CSV file to read the seed watchlist from")
+    extract.add_argument("--collectors-csv", help="a headed CSV file to read the collector watchlist from")
     extract.add_argument("--resume", action="store_true", help="keep reports a stopped run finished")
     extract.add_argument("--denied", nargs="*", default=list(DENIED_FAMILIES))
     extract.add_argument("--trusted", nargs="*", default=list(TRUSTED_SOURCES))
@@ -55,8 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parse(argv)
     spark = build_session("ledgertrace-" + args.command)
     if args.command == "extract":
+        lists = {"seed_addresses": args.seeds_csv, "collector_addresses": args.collectors_csv}
+        ledger = Ledger(spark, args.tables, sources={k: {"path": v, "format": "csv"} for k, v in lists.items() if v})
         result = job.extraction_job(
-            spark, args.tables, args.out, denied_families=args.denied, trusted_sources=args.trusted, resume=args.resume
+            spark, ledger, args.out, denied_families=args.denied, trusted_sources=args.trusted, resume=args.resume
         )
         result.show(len(WATCHLIST_REPORTS), truncate=False)
     elif args.command == "compact":

@@ -66,9 +66,12 @@ class CategoryModel:
 
 
 def category_labels(tags_by_cluster: DataFrame) -> DataFrame:
-    """Tagged clusters with exactly one trusted category: (cluster, category)."""
-    cats = tags_by_cluster.select("cluster", split_list("categories").alias("cats"))
-    return cats.where(F.size("cats") == 1).select("cluster", F.col("cats")[0].alias("category"))
+    """The trusted categories of tagged clusters, one row each: (cluster, category).
+
+    Spellings that differ in case or outer spaces are one category.
+    """
+    cats = tags_by_cluster.select("cluster", F.explode(split_list("categories")).alias("category"))
+    return cats.select("cluster", F.lower(F.trim("category")).alias("category")).where("category != ''").distinct()
 
 
 def train_category_model(features: DataFrame, labels: DataFrame, reg: float = 0.01) -> CategoryModel:

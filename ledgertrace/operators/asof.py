@@ -5,7 +5,7 @@ minimum) pairs every row with every later event of its key, which is
 quadratic for a busy key.  Here time is cut into buckets instead:
 
 * within a bucket, the rows and events of one key are merged in time order
-  and a window running forward from each row finds the first event;
+  and a window running back from the latest finds the first event;
 * across buckets, the first event time per (key, bucket) is rolled forward
   over the key's buckets with a second window.
 
@@ -48,16 +48,17 @@ def first_at_or_after(
     )
     merged = left.unionByName(right).withColumn("_bucket", F.floor(F.col("_time") / bucket_seconds).cast("bigint"))
 
-    # Rows sort before events of the same second, so an event at the row's own time counts.
+    # From the latest to the earliest, so that each minimum extends the one before it.  Events come before
+    # rows of the same second, so an event at the row's own time counts.
     forward = (
         Window.partitionBy("_key", "_bucket")
-        .orderBy(F.col("_time"), F.col("_kind"))
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col("_time").desc(), F.col("_kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within = merged.withColumn("_same", F.min(F.when(F.col("_kind") == 1, F.col("_time"))).over(forward))
 
     firsts = merged.groupBy("_key", "_bucket").agg(F.min(F.when(F.col("_kind") == 1, F.col("_time"))).alias("_first"))
-    later = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("_key").orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     rolled = firsts.withColumn("_later", F.min("_first").over(later)).select("_key", "_bucket", "_later")
 
     found = within.where(F.col("_kind") == 0).join(rolled, ["_key", "_bucket"], "left")

@@ -17,7 +17,7 @@ from ledgertrace.session import JoinPolicy
 
 def fits(df: DataFrame, policy: JoinPolicy) -> bool:
     """Whether ``df`` has at most ``policy.broadcast_rows`` rows (runs a count)."""
-    return df.limit(policy.broadcast_rows + 1).count() <= policy.broadcast_rows
+    return df.count() <= policy.broadcast_rows
 
 
 def small(df: DataFrame, broadcast: bool) -> DataFrame:

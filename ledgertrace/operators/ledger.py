@@ -24,7 +24,7 @@ def _empty_legs() -> Column:
     return F.array().cast("array<struct<address:string,value:bigint>>")
 
 
-def replay_dedup(txs: DataFrame, policy: JoinPolicy | None = None) -> DataFrame:
+def replay_dedup(txs: DataFrame) -> DataFrame:
     """One row per transaction hash: the version at the highest height.
 
     Rows sharing a hash and that height are exact replays, so any one of
@@ -33,18 +33,15 @@ def replay_dedup(txs: DataFrame, policy: JoinPolicy | None = None) -> DataFrame:
     ``txs`` pass through unchanged.
 
     Only the hashes are shuffled to find the repeated ones, which are a small
-    share of the ledger.  When they fit the policy, rows with a unique hash
-    pass through map-side and only the rows of repeated hashes are shuffled
-    to pick a version; otherwise every row is grouped by hash.
+    share of the ledger.  They are stored, so Spark knows their size and
+    broadcasts them while they are small.  Only rows of repeated hashes are
+    grouped to pick a version.
     """
-    policy = policy or JoinPolicy.from_session(txs.sparkSession)
     repeated = materialize(
         txs.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("tx_hash")
     )
-    if not fits(repeated, policy):
-        return _pick_versions(txs)
-    unique = txs.join(F.broadcast(repeated), "tx_hash", "left_anti")
-    copies = txs.join(F.broadcast(repeated), "tx_hash", "left_semi")
+    unique = txs.join(repeated, "tx_hash", "left_anti")
+    copies = txs.join(repeated, "tx_hash", "left_semi")
     return unique.unionByName(_pick_versions(copies))
 
 
@@ -60,7 +57,7 @@ def _version_rank(txs: DataFrame) -> Column:
     The highest height wins.  Rows at the same height should be exact
     copies; should they differ, the most complete one wins (more leg arrays
     present, then more legs), then the later time, so the choice never
-    depends on file order.
+    depends on file order; a hash of the row settles what is left.
     """
     present = [F.col(c).isNotNull().cast("int") for c in LEG_ARRAYS if c in txs.columns]
     legs = [F.coalesce(F.size(c), F.lit(0)) for c in LEG_ARRAYS if c in txs.columns]
@@ -70,6 +67,7 @@ def _version_rank(txs: DataFrame) -> Column:
         parts.append(sum(legs[1:], legs[0]).alias("legs"))
     if "timestamp" in txs.columns:
         parts.append(F.col("timestamp").alias("time"))
+    parts.append(F.xxhash64(*txs.columns).alias("row"))
     return F.struct(*parts)
 
 

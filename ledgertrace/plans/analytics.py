@@ -541,7 +541,7 @@ JOIN (SELECT family, cluster, count(DISTINCT address) AS payers FROM outside GRO
 def ransom_payer_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Per family, the clusters whose addresses paid ransom into its widened addresses."""
     ex = _extraction(spark, root)
-    txs = ledger.replay_dedup(ex.ledger.txs.select("tx_hash", "height", "timestamp", "inputs", "outputs"), ex.policy)
+    txs = ledger.replay_dedup(ex.ledger.txs.select("tx_hash", "height", "timestamp", "inputs", "outputs"))
     return family.payer_clusters(ex.members.df, txs, ex.ledger.address_clusters, ex.members.broadcast, ex.policy)
 
 

@@ -30,7 +30,6 @@ from ledgertrace.plans.extraction import WATCHLIST_REPORTS, Extraction
 from ledgertrace.session import work_dir
 from ledgertrace.sinks import reports as sink
 from ledgertrace.sources.ledger import Ledger
-from ledgertrace.sources.tables import read_table
 
 # Emitted columns of every report.
 REPORT_SCHEMAS: dict[str, T.StructType] = {
@@ -71,21 +70,26 @@ _MANIFEST = "_job/manifest"
 _COUNTS = "_job/watchlist_counts"
 
 
-def _input_fingerprint(spark: SparkSession, root: str) -> str:
+def _input_fingerprint(ledger: Ledger) -> str:
     """Path, size and modification time of every input file, hashed on the executors.
 
     The per-file hashes are combined by an order-independent sum, so however
     many files the inputs have, one row comes back to the driver.  File
-    contents are never read.
+    contents are never read.  Tables of a connector without files count by
+    their settings alone.
     """
-    listing = spark.read.format("binaryFile").load([f"{root.rstrip('/')}/{n}.parquet" for n in JOB_INPUTS])
+    paths = [p for p in map(ledger.location, JOB_INPUTS) if p]
+    settings = f"{ledger.format} {sorted(ledger.options.items())} {sorted((k, sorted(map(str, v.items()))) for k, v in ledger.sources.items())}"
+    if not paths:
+        return settings
+    listing = ledger.spark.read.format("binaryFile").load(paths)
     per_file = F.xxhash64("path", "length", F.col("modificationTime").cast("long")).cast("decimal(38,0)")
     row = listing.agg(F.count(F.lit(1)).alias("files"), F.sum(per_file).alias("digest")).first()
-    return f"{row['files']}:{row['digest']}"
+    return f"{row['files']}:{row['digest']}:{settings}"
 
 
-def run_fingerprint(spark: SparkSession, root: str, denied: Iterable[str], trusted: Iterable[str]) -> str:
-    text = "\n".join([_input_fingerprint(spark, root), "denied=" + "|".join(denied), "trusted=" + "|".join(trusted)])
+def run_fingerprint(ledger: Ledger, denied: Iterable[str], trusted: Iterable[str]) -> str:
+    text = "\n".join([_input_fingerprint(ledger), "denied=" + "|".join(denied), "trusted=" + "|".join(trusted)])
     return hashlib.sha256(text.encode()).hexdigest()
 
 
@@ -127,7 +131,7 @@ def for_each_report(
 
 def extraction_job(
     spark: SparkSession,
-    root: str,
+    root: str | Ledger,
     out_root: str,
     *,
     denied_families: Iterable[str] = watchlist.DENIED_FAMILIES,
@@ -138,6 +142,9 @@ def extraction_job(
 ) -> DataFrame:
     """Write the watchlist reports under ``out_root`` and return (report, rows).
 
+    ``root`` is a folder of Parquet tables, or a ``Ledger`` that says where and
+    in what format each table is, CSV watchlists among them.
+
     Shared intermediates (widened seeds, collectors with clusters, cluster
     tags, both edge sets) are built once, before any report, and reused by
     every report.  The reports are then independent Spark jobs, submitted
@@ -151,8 +158,8 @@ def extraction_job(
     denied = tuple(denied_families)
     trusted = tuple(trusted_sources)
     wanted = [r for r in WATCHLIST_REPORTS if only is None or r in set(only)]
-    ledger = Ledger(spark, root)
-    fingerprint = run_fingerprint(spark, root, denied, trusted)
+    ledger = Ledger.of(spark, root)
+    fingerprint = run_fingerprint(ledger, denied, trusted)
     done = finished_reports(spark, out_root, fingerprint) if resume else {}
     if not resume:
         _clear_manifest(spark, out_root)
@@ -212,20 +219,21 @@ def report_snapshot(spark: SparkSession, root: str, date: str | None = None) ->
 
 
 def report_csv_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the collector edges report twice to one path and read back what is there."""
+    """Write the collector edges report as CSV and read back what is there."""
     out = work_dir(spark, "csv-sink")
     rel = Extraction.open(spark, root).report("collector_rel_outgoing")
     sink.write_report(rel, out, "collector_rel_outgoing")
-    sink.write_report(rel, out, "collector_rel_outgoing")
     return sink.read_report(spark, out, "collector_rel_outgoing", schemas.RELATIONS)
 
 
 def report_header_sidecar(spark: SparkSession, root: str) -> DataFrame:
-    """Write every report's sidecar and read the header lines back."""
+    """Build and write every report with its sidecar, and read the header lines back."""
     out = work_dir(spark, "sidecars")
+    extraction = Extraction.open(spark, root)
+    extraction.prepare(WATCHLIST_REPORTS)
 
     def write(name: str) -> tuple[str, str]:
-        sink.write_header_sidecar(spark, out, name, REPORT_SCHEMAS[name].fieldNames())
+        sink.write_report(extraction.report(name), out, name)
         return (name, ",".join(sink.read_header_sidecar(spark, out, name)))
 
     rows = for_each_report(spark, write, list(REPORT_SCHEMAS))
@@ -234,17 +242,17 @@ def report_header_sidecar(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_table_scan(
     spark: SparkSession,
-    root: str,
+    root: str | Ledger,
     columns: dict[str, list[str] | None] | None = None,
     format: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan each ledger table with its declared schema: (table, stored rows, columns read)."""
     wanted = columns or {name: None for name in schemas.LEDGER_TABLES}
+    ledger = root if isinstance(root, Ledger) else Ledger(spark, root, format, options or {})
     parts = []
     for name, cols in wanted.items():
-        path = None if format != "parquet" else f"{root.rstrip('/')}/{name}.parquet"
-        scan = read_table(spark, name, path=path, format=format, options=options, columns=cols)
+        scan = ledger.table(name, cols)
         parts.append(
             scan.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table"), "rows", F.lit(len(scan.columns)).alias("columns")

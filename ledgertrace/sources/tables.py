@@ -92,9 +92,9 @@ def _same_type(actual: T.DataType, declared: T.DataType) -> bool:
     return type(actual) is type(declared)
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a stored table: ``<root>/<name>.parquet``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, format: str = "parquet") -> str:
+    """Location of a stored table: ``<root>/<name>.<format>``."""
+    return f"{root.rstrip('/')}/{name}.{format}"
 
 
 def read_table(
@@ -112,13 +112,13 @@ def read_table(
 
     ``name`` selects the declared schema (one of the ledger tables or
     watchlists unless ``schema`` is given).  For file formats the table is
-    read from ``path``, or from ``<root>/<name>.parquet``; connector formats
-    take everything from ``options``.
+    read from ``path``, or from ``<root>/<name>.<format>``; connector formats
+    take everything from ``options``, without a root.
     """
     declared = schema or schemas.LEDGER_TABLES.get(name) or schemas.WATCHLIST_TABLES.get(name)
     if declared is None:
         raise KeyError(f"no declared schema for table {name!r}")
     reader = spark.read.format(format).options(**dict(options or {}))
-    location = path or (table_path(root, name) if root is not None else None)
+    location = path or (table_path(root, name, format) if root is not None else None)
     df = reader.load(location) if location is not None else reader.load()
     return conform(df, declared, columns)

@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    """A folder of test tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="ledgertrace-test-checkpoints-")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from ledgertrace import schemas
 
 # The two sources this ledger's tags treat as curated.
-TRUSTED = ("walletexplorer.com", "blockchain.info")
+TRUSTED = ("curated-one.example", "curated-two.example")
 
 HASHES = {"t1": bytes.fromhex("00ab"), "t2": bytes.fromhex("0c02"), "t3": bytes.fromhex("ff03"), "t4": bytes.fromhex("0d04")}
 HEIGHTS = {"t1": 10, "t2": 11, "t3": 14, "t4": 15}
@@ -70,13 +70,13 @@ def write_hand_ledger(spark: SparkSession, root: str) -> str:
         ],
         "cluster_relations": [(1, 2, 1), (2, 3, 1)],
         "tags": [
-            ("a1", "Market", None, None, "shop", "walletexplorer.com", None, None),
-            ("e1", "Exch", None, None, "exchange", "walletexplorer.com", None, None),
-            ("e2", "Exch", None, None, "exchange", "blockchain.info", None, None),
-            ("e2", "Dice", None, None, "gambling", "blockchain.info", None, None),
+            ("a1", "Market", None, None, "shop", "curated-one.example", None, None),
+            ("e1", "Exch", None, None, "exchange", "curated-one.example", None, None),
+            ("e2", "Exch", None, None, "exchange", "curated-two.example", None, None),
+            ("e2", "Dice", None, None, "gambling", "curated-two.example", None, None),
             ("e1", "Rumour", None, None, "mixer", "forum", None, None),
-            ("b2", None, None, None, None, "blockchain.info", None, None),
-            ("s1", "Solo", None, None, "shop", "blockchain.info", None, None),
+            ("b2", None, None, None, None, "curated-two.example", None, None),
+            ("s1", "Solo", None, None, "shop", "curated-two.example", None, None),
             ("a3", "Lost", None, None, "shop", None, None, None),
         ],
     }

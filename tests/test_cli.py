@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables_dir
+from table_folders import tables_dir
 
 from ledgertrace import cli
 from ledgertrace.plans.catalog import QUERIES

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from oracle import rows_of_sql
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import tables_dir
+from table_folders import tables_dir
 
 from ledgertrace.operators import attribution, flows
 from ledgertrace.plans import analytics, reports

@@ -48,7 +48,7 @@ def test_widening_laws(spark, seeds, clusters):
 
 
 def test_reports_do_not_depend_on_partitioning(spark):
-    from conftest import tables_dir
+    from table_folders import tables_dir
 
     from ledgertrace.plans import analytics, reports
 

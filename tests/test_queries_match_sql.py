@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import tables_dir
+from table_folders import tables_dir
 from oracle import assert_matches_sql
 
 from ledgertrace.plans import analytics, graphs, reports

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from pyspark.sql import functions as F
 
 from ledgertrace import schemas
 from ledgertrace.operators import family
 from ledgertrace.plans.extraction import Extraction
 from ledgertrace.plans.streams import refresh_incoming_report
+from ledgertrace.sinks import versioned
 from ledgertrace.streaming import jobs
 
 
@@ -46,7 +47,7 @@ def test_cluster_tag_state_over_several_batches(spark, scratch):
     query = jobs.publish_complete_state(state, f"{scratch}/state", f"{scratch}/cp")
     query.awaitTermination()
     assert len(query.recentProgress) >= 2
-    assert rows(spark.read.parquet(f"{scratch}/state")) == rows(ex.tags_by_cluster)
+    assert rows(versioned.read_current(spark, f"{scratch}/state")) == rows(ex.tags_by_cluster)
 
 
 def test_hourly_inflow_equals_batch_windows_before_the_watermark(spark, scratch):
