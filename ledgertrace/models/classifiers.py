@@ -118,19 +118,22 @@ def receiver_scores(addresses: DataFrame, members: DataFrame, reg: float = 0.01)
     """Probability that an address not on the watchlist receives ransom.
 
     Positives are the widened seed addresses with lifetime figures; every
-    other address is a negative, weighted so both classes weigh the same
-    (no row is dropped or sampled).  Returns (address, score) for every
-    address that is not a member.
+    other address is a negative.  Each cluster of positives weighs as much as
+    one unclustered seed, so a large cluster doesn't decide what a receiver
+    looks like, and both classes weigh the same.  No row is dropped or
+    sampled.  Returns (address, score) for every address that is not a member.
     """
     features = lifetime_features(addresses, "address", with_size=False)
-    positive = members.where(F.col("address").isNotNull()).select("address").distinct().withColumn("label", F.lit(1.0))
-    labelled = features.join(positive, "address", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    counts = labelled.groupBy().agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = float(counts["pos"] or 0.0), float(counts["n"] or 0.0)
-    if pos == 0 or pos == n:
+    positive = members.where(F.col("address").isNotNull()).groupBy("address").agg(F.min("cluster").alias("cluster"))
+    sizes = positive.where(F.col("cluster").isNotNull()).groupBy("cluster").agg((1 / F.count(F.lit(1))).alias("share"))
+    positive = positive.join(sizes, "cluster", "left").select("address", F.coalesce("share", F.lit(1.0)).alias("share"))
+    labelled = features.join(positive, "address", "left").withColumn("label", F.col("share").isNotNull().cast("double"))
+    counts = labelled.agg(F.sum("share").alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"), F.count(F.lit(1)).alias("n"))
+    pos, neg, n = (float(x or 0.0) for x in counts.first())
+    if pos == 0 or neg == 0:
         raise ValueError("need both watchlist and other addresses with figures to learn from")
     weighted = labelled.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(n / (2 * pos))).otherwise(F.lit(n / (2 * (n - pos))))
+        "weight", F.when(F.col("label") == 1.0, F.col("share") * (n / (2 * pos))).otherwise(F.lit(n / (2 * neg)))
     )
     names = _feature_names(features)
     pipeline = Pipeline(

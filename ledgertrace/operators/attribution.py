@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import sorted_set_text, split_list
-from ledgertrace.operators.joins import fits, lookup_clusters, small
-from ledgertrace.session import JoinPolicy, materialize
+from ledgertrace.operators.joins import lookup_clusters
+from ledgertrace.session import materialize
 
 # The two curated tag sources of the tag feed; every other source (forums,
 # pastes) is community hearsay.  Matched exactly, case and spaces included.
@@ -21,7 +21,7 @@ def trusted_tags(tags: DataFrame, sources: Iterable[str] = TRUSTED_SOURCES) -> D
     return tags.where(F.col("source").isin(list(sources)))
 
 
-def cluster_tags(tags: DataFrame, address_clusters: DataFrame, policy: JoinPolicy) -> DataFrame:
+def cluster_tags(tags: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Roll (already filtered) tags up to clusters.
 
     One row per cluster with at least one tag row: ``tag_count`` counts
@@ -34,7 +34,7 @@ def cluster_tags(tags: DataFrame, address_clusters: DataFrame, policy: JoinPolic
     so the join and the final aggregation see each distinct value once.
     """
     per_address = materialize(tags.groupBy("address", "tag", "actor_category").agg(F.count("tag").alias("n")))
-    with_cluster = lookup_clusters(per_address, "address", address_clusters, "cluster", policy, how="inner")
+    with_cluster = lookup_clusters(per_address, "address", address_clusters, "cluster", how="inner")
     return with_cluster.groupBy("cluster").agg(
         F.sum("n").cast("bigint").alias("tag_count"),
         sorted_set_text("tag").alias("tags"),
@@ -42,20 +42,20 @@ def cluster_tags(tags: DataFrame, address_clusters: DataFrame, policy: JoinPolic
     )
 
 
-def tags_of_clusters(tags_by_cluster: DataFrame, clusters: DataFrame, column: str, policy: JoinPolicy) -> DataFrame:
+def tags_of_clusters(tags_by_cluster: DataFrame, clusters: DataFrame, column: str) -> DataFrame:
     """Cluster-tag rows of the distinct non-NULL clusters in ``clusters[column]``, unchanged."""
     keys = clusters.select(F.col(column).alias("cluster")).where(F.col("cluster").isNotNull()).distinct()
-    return tags_by_cluster.join(small(keys, fits(keys, policy)), "cluster", "left_semi")
+    return tags_by_cluster.join(materialize(keys), "cluster", "left_semi")
 
 
-def member_cluster_tags(members: DataFrame, tags_by_cluster: DataFrame, policy: JoinPolicy) -> DataFrame:
+def member_cluster_tags(members: DataFrame, tags_by_cluster: DataFrame) -> DataFrame:
     """Tags of the clusters that watched addresses belong to."""
-    return tags_of_clusters(tags_by_cluster, members, "cluster", policy)
+    return tags_of_clusters(tags_by_cluster, members, "cluster")
 
 
-def counterparty_tags(relations: DataFrame, tags_by_cluster: DataFrame, policy: JoinPolicy) -> DataFrame:
+def counterparty_tags(relations: DataFrame, tags_by_cluster: DataFrame) -> DataFrame:
     """Tags of the clusters that watched addresses paid."""
-    return tags_of_clusters(tags_by_cluster, relations, "dst_cluster", policy)
+    return tags_of_clusters(tags_by_cluster, relations, "dst_cluster")
 
 
 def cluster_tag_conflicts(tags_by_cluster: DataFrame) -> DataFrame:
@@ -70,13 +70,13 @@ def cluster_tag_conflicts(tags_by_cluster: DataFrame) -> DataFrame:
     return counted.where((F.col("tag_names") >= 2) | (F.col("category_count") >= 2))
 
 
-def tag_source_profile(tags: DataFrame, address_clusters: DataFrame, policy: JoinPolicy) -> DataFrame:
+def tag_source_profile(tags: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Per tag source (NULL its own group): rows, addresses, clustered rows, NULL tags, distinct tags."""
     per_address = tags.groupBy("source", "address").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("tag").isNull()).alias("null_tags"),
     )
-    flagged = lookup_clusters(per_address, "address", address_clusters, "cluster", policy)
+    flagged = lookup_clusters(per_address, "address", address_clusters, "cluster")
     by_source = flagged.groupBy("source").agg(
         F.sum("rows").cast("bigint").alias("tag_rows"),
         F.count("address").alias("addresses"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import sorted_set_text, split_list, utc_month
 from ledgertrace.operators.attribution import tags_of_clusters
-from ledgertrace.operators.joins import fits, lookup_clusters, small
+from ledgertrace.operators.joins import lookup_clusters
 from ledgertrace.operators.ledger import both_sides
-from ledgertrace.session import JoinPolicy
+from ledgertrace.session import materialize
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -76,16 +76,16 @@ def multi_family_clusters(members: DataFrame) -> DataFrame:
     return per_cluster.where(F.col("family_count") >= 2).select("cluster", "family_count", "families", "members")
 
 
-def counterparty_categories(relations: DataFrame, tags_by_cluster: DataFrame, policy: JoinPolicy) -> DataFrame:
+def counterparty_categories(relations: DataFrame, tags_by_cluster: DataFrame) -> DataFrame:
     """Value each family paid to clusters of each tagged actor category.
 
     Each edge counts once under every category of its destination cluster;
     edges to untagged or unclustered destinations, and to clusters with no
     category, count under a NULL category.
     """
-    wanted = tags_of_clusters(tags_by_cluster, relations, "dst_cluster", policy)
+    wanted = tags_of_clusters(tags_by_cluster, relations, "dst_cluster")
     cats = wanted.select(F.col("cluster").alias("dst_cluster"), split_list("categories").alias("cats"))
-    joined = relations.join(small(cats, fits(cats, policy)), "dst_cluster", "left")
+    joined = relations.join(cats, "dst_cluster", "left")
     exploded = joined.select(
         "family", "estimated_value_satoshi", "estimated_value_usd", F.explode_outer("cats").alias("category")
     )
@@ -111,10 +111,10 @@ def top_counterparty_clusters(relations: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("family", "rank", "dst_cluster", "satoshi", "edges")
 
 
-def inflow_to_addresses(relations: DataFrame, targets: DataFrame, policy: JoinPolicy) -> DataFrame:
+def inflow_to_addresses(relations: DataFrame, targets: DataFrame) -> DataFrame:
     """Edges of ``relations`` into any address of ``targets``, per (family, dst_address)."""
     keys = targets.select(F.col("address").alias("dst_address")).where(F.col("dst_address").isNotNull()).distinct()
-    hits = relations.join(small(keys, fits(keys, policy)), "dst_address", "left_semi")
+    hits = relations.join(keys, "dst_address", "left_semi")
     return hits.groupBy("family", "dst_address").agg(
         F.count(F.lit(1)).alias("edges"),
         F.sum("no_transactions").cast("bigint").alias("no_transactions"),
@@ -122,7 +122,7 @@ def inflow_to_addresses(relations: DataFrame, targets: DataFrame, policy: JoinPo
     )
 
 
-def member_net_flow(members: DataFrame, txs: DataFrame, broadcast: bool) -> DataFrame:
+def member_net_flow(members: DataFrame, txs: DataFrame) -> DataFrame:
     """Satoshi each member received and spent according to the ledger legs, and the balance.
 
     Both leg sides are read in one scan of the ledger: the two arrays are
@@ -130,7 +130,7 @@ def member_net_flow(members: DataFrame, txs: DataFrame, broadcast: bool) -> Data
     """
     legs = both_sides(txs).where(F.col("address").isNotNull())
     keyed = members.where(F.col("address").isNotNull()).select("address", "family")
-    matched = legs.join(small(keyed, broadcast), "address")
+    matched = legs.join(keyed, "address")
     flows = matched.groupBy("address", "family").agg(
         F.sum(F.when(F.col("side") == "out", F.col("value"))).alias("received"),
         F.sum(F.when(F.col("side") == "in", F.col("value"))).alias("spent"),
@@ -148,9 +148,7 @@ def member_net_flow(members: DataFrame, txs: DataFrame, broadcast: bool) -> Data
     )
 
 
-def payer_clusters(
-    members: DataFrame, txs: DataFrame, address_clusters: DataFrame, broadcast: bool, policy: JoinPolicy
-) -> DataFrame:
+def payer_clusters(members: DataFrame, txs: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Per family, the clusters whose addresses paid into the family's addresses.
 
     For every transaction with an output to a member of a family, its payers
@@ -162,13 +160,13 @@ def payer_clusters(
     counted once per cluster).  ``txs`` should be free of replays (see
     ``ledger.replay_dedup``), or a replayed payment counts its value twice.
 
-    Only matched transactions carry their input array past the member join,
+    The payers are stored once, as each figure reads them.  Only matched transactions carry their input array past the member join,
     and payer counts are distinct aggregations, never collected lists, so a
     heavily paying cluster costs no more memory than any other.
     """
     legs = txs.select("tx_hash", "inputs", F.inline("outputs")).where(F.col("address").isNotNull())
     keyed = members.where(F.col("address").isNotNull()).select("address", "family")
-    paid = legs.join(small(keyed, broadcast), "address").groupBy("tx_hash", "family").agg(
+    paid = legs.join(keyed, "address").groupBy("tx_hash", "family").agg(
         F.sum("value").alias("received"), F.first("inputs").alias("inputs")
     )
     payers = paid.select(
@@ -177,8 +175,8 @@ def payer_clusters(
         "received",
         F.explode(F.array_distinct(F.filter(F.col("inputs.address"), lambda a: a.isNotNull()))).alias("address"),
     )
-    outside = payers.join(small(keyed, broadcast), ["address", "family"], "left_anti")
-    located = lookup_clusters(outside, "address", address_clusters, "cluster", policy)
+    outside = payers.join(keyed, ["address", "family"], "left_anti")
+    located = lookup_clusters(materialize(outside), "address", address_clusters, "cluster")
     by_tx = (
         located.groupBy("family", "cluster", "tx_hash")
         .agg(F.first("received").alias("received"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import hash_hex
-from ledgertrace.operators.joins import lookup_clusters, small
-from ledgertrace.session import JoinPolicy, materialize
+from ledgertrace.operators.joins import lookup_clusters
+from ledgertrace.session import materialize
 
 LEG_SIDES = ("inputs", "outputs")
 
@@ -27,14 +27,14 @@ def transaction_legs(txs: DataFrame, side: str, *, hex_hash: bool = True) -> Dat
     return legs.select("tx_hash", "height", "timestamp", "address", "value")
 
 
-def member_payments(members: DataFrame, txs: DataFrame, side: str, broadcast: bool) -> DataFrame:
+def member_payments(members: DataFrame, txs: DataFrame, side: str) -> DataFrame:
     """One row per ``side`` leg whose address is a member, per family.
 
-    With ``broadcast`` (members counted within the policy) the scan, unnest
-    and match run map-side without shuffling the ledger.
+    While ``members`` are small enough to broadcast, the scan, unnest and match
+    run map-side without shuffling the ledger.
     """
     legs = txs.select("tx_hash", "timestamp", F.inline(side)).where(F.col("address").isNotNull())
-    matched = legs.join(small(members.select("address", "family", "cluster"), broadcast), "address")
+    matched = legs.join(members.select("address", "family", "cluster"), "address")
     return matched.select(
         "address",
         hash_hex("tx_hash").alias("tx_hash"),
@@ -45,30 +45,28 @@ def member_payments(members: DataFrame, txs: DataFrame, side: str, broadcast: bo
     )
 
 
-def incoming_payments(members: DataFrame, txs: DataFrame, broadcast: bool) -> DataFrame:
+def incoming_payments(members: DataFrame, txs: DataFrame) -> DataFrame:
     """Every transaction output paid to a member, once per member family."""
-    return member_payments(members, txs, "outputs", broadcast)
+    return member_payments(members, txs, "outputs")
 
 
-def outgoing_payments(members: DataFrame, txs: DataFrame, broadcast: bool) -> DataFrame:
+def outgoing_payments(members: DataFrame, txs: DataFrame) -> DataFrame:
     """Every transaction input spent by a member, once per member family."""
-    return member_payments(members, txs, "inputs", broadcast)
+    return member_payments(members, txs, "inputs")
 
 
 def outgoing_relations(
     members: DataFrame,
     address_relations: DataFrame,
     address_clusters: DataFrame,
-    policy: JoinPolicy,
-    broadcast: bool,
 ) -> DataFrame:
     """One-hop payment edges leaving members, with the cluster at both ends.
 
     Edges are matched on their source address; edges that only enter a
     member are not reported.  The destination's cluster is NULL when it is
     unclustered.  The matched edges are written to the checkpoint folder
-    once, so the edge table is scanned a single time for both the size
-    check of the destinations and the cluster lookup.
+    once, so the edge table is scanned a single time for both the list
+    of destinations and the cluster lookup.
     """
     edges = address_relations.select(
         F.col("src_address").alias("address"),
@@ -78,8 +76,8 @@ def outgoing_relations(
         "no_transactions",
     )
     sources = members.select("address", "family", F.col("cluster").alias("src_cluster"))
-    rel = materialize(edges.join(small(sources, broadcast), "address"))
-    rel = lookup_clusters(rel, "dst_address", address_clusters, "dst_cluster", policy)
+    rel = materialize(edges.join(sources, "address"))
+    rel = lookup_clusters(rel, "dst_address", address_clusters, "dst_cluster")
     return rel.select(
         "dst_address",
         "address",

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.operators.components import connected_components
-from ledgertrace.operators.joins import fits, small
-from ledgertrace.session import JoinPolicy, materialize
+from ledgertrace.session import materialize
 
 
-def reach_within(starts: DataFrame, edges: DataFrame, k: int, policy: JoinPolicy) -> DataFrame:
+def reach_within(starts: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """Nodes reachable from each group's start nodes in at most ``k`` directed edges.
 
     ``starts`` has columns (group, node); ``edges`` has (src, dst).  Returns
@@ -37,7 +36,7 @@ def reach_within(starts: DataFrame, edges: DataFrame, k: int, policy: JoinPolicy
     step_edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     for hop in range(1, k + 1):
         nodes = frontier.select(F.col("node").alias("src")).distinct()
-        leaving = step_edges.join(small(nodes, fits(nodes, policy)), "src", "left_semi")
+        leaving = step_edges.join(nodes, "src", "left_semi")
         by_group = frontier.select("group", F.col("node").alias("src"))
         reached = by_group.join(leaving, "src").select("group", F.col("dst").alias("node")).distinct()
         visited = rounds[0]

@@ -1,51 +1,20 @@
-"""Join shapes for a small, watchlist-derived frame against ledger-sized tables.
-
-The ledger tables (legs, edges, the address-to-cluster map) are far larger
-than anything derived from a watchlist.  The aim is never to shuffle them:
-the small side is broadcast, but only once it has been counted at or below
-the policy's limit.  Above the limit the joins fall back to a shuffle, where
-adaptive execution splits skewed keys (hot wallets, hot clusters).
-"""
+"""Looking up the ownership clusters of addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertrace.session import JoinPolicy
-
-
-def fits(df: DataFrame, policy: JoinPolicy) -> bool:
-    """Whether ``df`` has at most ``policy.broadcast_rows`` rows (runs a count)."""
-    return df.count() <= policy.broadcast_rows
-
-
-def small(df: DataFrame, broadcast: bool) -> DataFrame:
-    """``df`` marked for broadcast when its size was checked."""
-    return F.broadcast(df) if broadcast else df
+from ledgertrace.session import materialize
 
 
-def lookup_clusters(
-    df: DataFrame,
-    key: str,
-    address_clusters: DataFrame,
-    out: str,
-    policy: JoinPolicy,
-    how: str = "left",
-    key_bound: int | None = None,
-) -> DataFrame:
+def lookup_clusters(df: DataFrame, key: str, address_clusters: DataFrame, out: str, how: str = "left") -> DataFrame:
     """Add the cluster of ``df[key]`` as column ``out`` (NULL if unclustered for a left join).
 
-    When the distinct keys fit the policy, the address-to-cluster map is cut
-    down map-side with a broadcast semi join, and the cut-down map (at most
-    one row per key) is broadcast into the join.  Otherwise both sides are
-    shuffled on the address.  ``key_bound``, a known upper bound on the
-    number of distinct keys, saves counting them.
+    The address-to-cluster map holds the whole ledger's addresses, so it is first cut down to the distinct
+    keys of ``df``.  Keys and cut-down map are stored: Spark knows their bytes and broadcasts whichever is
+    below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits hot addresses.
     """
-    keys = df.select(F.col(key).alias("address")).where(F.col("address").isNotNull()).distinct()
-    mapping = address_clusters.select("address", "cluster")
-    small_keys = key_bound <= policy.broadcast_rows if key_bound is not None else fits(keys, policy)
-    if small_keys:
-        mapping = F.broadcast(mapping.join(F.broadcast(keys), "address", "left_semi"))
-    mapping = mapping.select(F.col("address").alias(key), F.col("cluster").alias(out))
-    return df.join(mapping, key, how)
+    keys = materialize(df.select(F.col(key).alias("address")).where(F.col("address").isNotNull()).distinct())
+    mapping = materialize(address_clusters.select("address", "cluster").join(keys, "address", "left_semi"))
+    return df.join(mapping.select(F.col("address").alias(key), F.col("cluster").alias(out)), key, how)

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.functions.columns import hash_hex, utc_month
-from ledgertrace.operators.joins import fits, small
-from ledgertrace.session import JoinPolicy, materialize
+from ledgertrace.session import materialize
 
 LEG_ARRAYS = ("inputs", "outputs")
 
@@ -115,9 +114,10 @@ def cluster_totals(txs: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Per cluster: active addresses, distinct transactions in and out, time range, received and spent.
 
     A transfer inside a cluster counts on both sides.  Legs are first
-    collapsed per (address, side, transaction), then mapped to clusters.
+    collapsed per (address, side, transaction), then mapped to clusters and
+    stored, as two aggregations read them.
     """
-    per_tx = _per_address_tx(txs).join(address_clusters.select("address", "cluster"), "address")
+    per_tx = materialize(_per_address_tx(txs).join(address_clusters.select("address", "cluster"), "address"))
     per_cluster_tx = per_tx.groupBy("cluster", "side", "tx_hash").agg(
         F.sum("value").alias("value"), F.min("timestamp").alias("timestamp")
     )
@@ -204,7 +204,7 @@ def activity_by_month(txs: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], policy: JoinPolicy) -> DataFrame:
+def key_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Keys held by more than one row, per table, with copies and distinct versions.
 
     Only the key columns are shuffled to find repeated keys; the full rows
@@ -215,7 +215,7 @@ def key_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], policy: Joi
     parts = []
     for name, (df, keys) in tables.items():
         repeated = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
-        rows = df.join(small(repeated.select(*keys), fits(repeated, policy)), list(keys), "left_semi")
+        rows = df.join(repeated.select(*keys), list(keys), "left_semi")
         versions = rows.groupBy(*keys).agg(F.count_distinct(F.struct(*df.columns)).alias("versions"))
         per_key = repeated.join(versions, list(keys))
         parts.append(

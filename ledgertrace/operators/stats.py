@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertrace.operators.joins import small
-
 
 def _figures() -> tuple[F.Column, ...]:
     return (
@@ -19,16 +17,16 @@ def _figures() -> tuple[F.Column, ...]:
     )
 
 
-def address_stats(members: DataFrame, addresses: DataFrame, broadcast: bool) -> DataFrame:
+def address_stats(members: DataFrame, addresses: DataFrame) -> DataFrame:
     """Lifetime figures of each member address, per family; members without figures drop."""
-    joined = addresses.join(small(members.select("address", "family", "cluster"), broadcast), "address")
+    joined = addresses.join(members.select("address", "family", "cluster"), "address")
     return joined.select("address", "family", "cluster", *_figures())
 
 
-def cluster_stats(members: DataFrame, clusters: DataFrame, broadcast: bool) -> DataFrame:
+def cluster_stats(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """Size and lifetime figures of each cluster holding a member, once per cluster."""
     keys = members.select("cluster").where(F.col("cluster").isNotNull()).distinct()
-    held = clusters.join(small(keys, broadcast), "cluster", "left_semi")
+    held = clusters.join(keys, "cluster", "left_semi")
     return held.select("cluster", "no_addresses", *_figures())
 
 

@@ -13,8 +13,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertrace.operators.joins import lookup_clusters, small
-from ledgertrace.session import JoinPolicy
+from ledgertrace.operators.joins import lookup_clusters
+from ledgertrace.session import materialize
 
 # Family labels that name no malware family: a placeholder for an unidentified
 # family and the generic label. Matched exactly, case and spaces included.
@@ -46,36 +46,28 @@ def exclude_families(watchlist: DataFrame, denied: Iterable[str] = DENIED_FAMILI
     return watchlist_pairs(watchlist).where(keep)
 
 
-def attach_clusters(
-    watchlist: DataFrame, address_clusters: DataFrame, policy: JoinPolicy, rows: int | None = None
-) -> DataFrame:
+def attach_clusters(watchlist: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Each (address, family) row with its cluster, NULL when the address is unclustered.
 
-    No row is dropped or added: the map holds one row per address.  ``rows``,
-    the watchlist's row count when known, bounds the addresses to look up.
+    No row is dropped or added: the map holds one row per address.
     """
-    found = lookup_clusters(
-        watchlist.select("address", "family"), "address", address_clusters, "cluster", policy, key_bound=rows
-    )
+    found = lookup_clusters(watchlist.select("address", "family"), "address", address_clusters, "cluster")
     return found.select("address", "family", "cluster")
 
 
-def expand_watchlist(seeds: DataFrame, address_clusters: DataFrame, policy: JoinPolicy) -> DataFrame:
+def expand_watchlist(seeds: DataFrame, address_clusters: DataFrame) -> DataFrame:
     """Widen seeds to every address in their clusters, each carrying the seed's family.
 
     Result: the set of (address, family, cluster) triples.  A clustered seed
     is its own cluster mate, so the mates already include it; an unclustered
     seed stays once with a NULL cluster.  Because the map has one row per
     address and the (cluster, family) pairs are distinct, the two parts are
-    disjoint sets and need no final de-duplication shuffle.  The seed pairs
-    are counted once; that count bounds both the addresses looked up and the
-    (cluster, family) pairs, and decides both broadcasts.
+    disjoint sets and need no final de-duplication shuffle.  The seeds with
+    their clusters are stored, so Spark knows whether they can be broadcast.
     """
-    pairs = watchlist_pairs(seeds)
-    bound = pairs.count()
-    seeded = attach_clusters(pairs, address_clusters, policy, rows=bound)
+    seeded = materialize(attach_clusters(watchlist_pairs(seeds), address_clusters))
     seed_clusters = seeded.where(F.col("cluster").isNotNull()).select("cluster", "family").distinct()
-    mates = address_clusters.join(small(seed_clusters, bound <= policy.broadcast_rows), "cluster")
+    mates = address_clusters.join(seed_clusters, "cluster")
     unclustered = seeded.where(F.col("cluster").isNull())
     return mates.select("address", "family", "cluster").unionByName(unclustered)
 

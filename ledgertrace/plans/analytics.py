@@ -19,7 +19,7 @@ from ledgertrace.plans.reports import (
     RELATIONS_CTE,
     legs_cte,
 )
-from ledgertrace.session import JoinPolicy, work_dir
+from ledgertrace.session import work_dir
 from ledgertrace.sources.ledger import Ledger
 
 _MONTH_SQL = """strftime(epoch_ms(CAST("timestamp" AS BIGINT) * 1000), '%Y-%m')"""
@@ -145,19 +145,19 @@ def family_monthly_inflow(spark: SparkSession, root: str) -> DataFrame:
 def family_expansion_summary(spark: SparkSession, root: str) -> DataFrame:
     """How far clustering widened each family: seeds, clustered seeds, clusters, members, factor."""
     ex = _extraction(spark, root)
-    seeded = watchlist.attach_clusters(ex.filtered_seeds, ex.ledger.address_clusters, ex.policy)
-    return family.expansion_summary(seeded, ex.members.df)
+    seeded = watchlist.attach_clusters(ex.filtered_seeds, ex.ledger.address_clusters)
+    return family.expansion_summary(seeded, ex.members)
 
 
 def multi_family_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters seeded by more than one family."""
-    return family.multi_family_clusters(_extraction(spark, root).members.df)
+    return family.multi_family_clusters(_extraction(spark, root).members)
 
 
 def family_counterparty_categories(spark: SparkSession, root: str) -> DataFrame:
     """Value each family paid to clusters of each tagged actor category."""
     ex = _extraction(spark, root)
-    return family.counterparty_categories(ex.seed_relations, ex.tags_by_cluster, ex.policy)
+    return family.counterparty_categories(ex.seed_relations, ex.tags_by_cluster)
 
 
 def top_counterparty_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -168,13 +168,13 @@ def top_counterparty_clusters(spark: SparkSession, root: str) -> DataFrame:
 def collector_inflow_from_families(spark: SparkSession, root: str) -> DataFrame:
     """Direct payments from widened seed addresses into collector addresses."""
     ex = _extraction(spark, root)
-    return family.inflow_to_addresses(ex.seed_relations, ex.ledger.collectors, ex.policy)
+    return family.inflow_to_addresses(ex.seed_relations, ex.ledger.collectors)
 
 
 def member_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Per widened seed address and family: satoshi received, spent and the balance."""
     ex = _extraction(spark, root)
-    return family.member_net_flow(ex.members.df, ex.ledger.txs, ex.members.broadcast)
+    return family.member_net_flow(ex.members, ex.ledger.txs)
 
 
 # -- watchlists and tags --------------------------------------------------------
@@ -235,7 +235,7 @@ def exclude_families(spark: SparkSession, root: str) -> DataFrame:
 def seed_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of each filtered seed, before widening."""
     ex = _extraction(spark, root)
-    return watchlist.attach_clusters(ex.filtered_seeds, ex.ledger.address_clusters, ex.policy)
+    return watchlist.attach_clusters(ex.filtered_seeds, ex.ledger.address_clusters)
 
 
 def watchlist_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +262,7 @@ def cluster_tag_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def tag_source_profile(spark: SparkSession, root: str) -> DataFrame:
     """Tag rows, addresses, clustered rows, NULL tags and distinct tags per source."""
     lg = Ledger(spark, root)
-    return attribution.tag_source_profile(lg.tags, lg.address_clusters, JoinPolicy.from_session(spark))
+    return attribution.tag_source_profile(lg.tags, lg.address_clusters)
 
 
 def watchlist_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -454,7 +454,7 @@ def ledger_key_audit(spark: SparkSession, root: str) -> DataFrame:
         "address_relations": (lg.address_relations, ["src_address", "dst_address"]),
         "cluster_relations": (lg.cluster_relations, ["src_cluster", "dst_cluster"]),
     }
-    return ledger.key_audit(tables, JoinPolicy.from_session(spark))
+    return ledger.key_audit(tables)
 
 
 def dangling_reference_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -542,7 +542,7 @@ def ransom_payer_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Per family, the clusters whose addresses paid ransom into its widened addresses."""
     ex = _extraction(spark, root)
     txs = ledger.replay_dedup(ex.ledger.txs.select("tx_hash", "height", "timestamp", "inputs", "outputs"))
-    return family.payer_clusters(ex.members.df, txs, ex.ledger.address_clusters, ex.members.broadcast, ex.policy)
+    return family.payer_clusters(ex.members, txs, ex.ledger.address_clusters)
 
 
 # -- how fast ransom moves on ----------------------------------------------------

@@ -3,21 +3,20 @@
 :class:`Extraction` composes the operators and owns the intermediates that
 several reports share: the widened seeds, the collectors with clusters, the
 cluster tags and both sets of outgoing edges.  Each is built once, on first
-use, written to the checkpoint folder (cutting its lineage, so a lost
-executor never re-scans the ledger) and counted, and the count decides
-whether it is broadcast into the joins with ledger-sized tables.
+use, and written to the checkpoint folder, which cuts its lineage, so a lost
+executor never re-scans the ledger, and tells Spark its size, from which it
+picks the joins with ledger-sized tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertrace.operators import attribution, flows, stats, watchlist
-from ledgertrace.session import JoinPolicy, materialize, sized
+from ledgertrace.session import materialize
 from ledgertrace.sources.ledger import Ledger
 
 # The watchlist reports, in the order the job writes them.
@@ -41,27 +40,16 @@ COLLECTOR_REPORTS = (
 WATCHLIST_REPORTS = SEED_REPORTS + COLLECTOR_REPORTS
 
 
-@dataclass
-class Sized:
-    """A materialised frame with its row count and broadcast decision."""
-
-    df: DataFrame
-    rows: int
-    broadcast: bool
-
-
 class Extraction:
     """Shared intermediates and the reports built from them."""
 
     def __init__(
         self,
         ledger: Ledger,
-        policy: JoinPolicy | None = None,
         denied_families: Iterable[str] = watchlist.DENIED_FAMILIES,
         trusted_sources: Iterable[str] = attribution.TRUSTED_SOURCES,
     ) -> None:
         self.ledger = ledger
-        self.policy = policy or JoinPolicy.from_session(ledger.spark)
         self.denied_families = tuple(denied_families)
         self.trusted_sources = tuple(trusted_sources)
 
@@ -69,10 +57,6 @@ class Extraction:
     def open(cls, spark: SparkSession, root: str, **kwargs) -> "Extraction":
         return cls(Ledger(spark, root), **kwargs)
 
-    def _sized(self, df: DataFrame) -> Sized:
-        stored, rows = sized(df)
-        return Sized(stored, rows, rows <= self.policy.broadcast_rows)
-
     # -- shared intermediates -------------------------------------------------
 
     @cached_property
@@ -80,26 +64,23 @@ class Extraction:
         return watchlist.exclude_families(self.ledger.seeds, self.denied_families)
 
     @cached_property
-    def members(self) -> Sized:
+    def members(self) -> DataFrame:
         """Seeds widened to their clusters: (address, family, cluster)."""
-        return self._sized(watchlist.expand_watchlist(self.filtered_seeds, self.ledger.address_clusters, self.policy))
+        return materialize(watchlist.expand_watchlist(self.filtered_seeds, self.ledger.address_clusters))
 
     @cached_property
-    def collector_members(self) -> Sized:
+    def collector_members(self) -> DataFrame:
         """Collectors with their clusters, neither filtered nor widened."""
         pairs = watchlist.watchlist_pairs(self.ledger.collectors)
-        return self._sized(watchlist.attach_clusters(pairs, self.ledger.address_clusters, self.policy, pairs.count()))
+        return materialize(watchlist.attach_clusters(pairs, self.ledger.address_clusters))
 
     @cached_property
     def tags_by_cluster(self) -> DataFrame:
         trusted = attribution.trusted_tags(self.ledger.tags, self.trusted_sources)
-        return materialize(attribution.cluster_tags(trusted, self.ledger.address_clusters, self.policy))
+        return materialize(attribution.cluster_tags(trusted, self.ledger.address_clusters))
 
-    def _relations(self, members: Sized) -> DataFrame:
-        rel = flows.outgoing_relations(
-            members.df, self.ledger.address_relations, self.ledger.address_clusters, self.policy, members.broadcast
-        )
-        return materialize(rel)
+    def _relations(self, members: DataFrame) -> DataFrame:
+        return flows.outgoing_relations(members, self.ledger.address_relations, self.ledger.address_clusters)
 
     @cached_property
     def seed_relations(self) -> DataFrame:
@@ -145,43 +126,43 @@ class Extraction:
         return build()
 
     def _expanded_addresses_stats(self) -> DataFrame:
-        return stats.address_stats(self.members.df, self.ledger.addresses, self.members.broadcast)
+        return stats.address_stats(self.members, self.ledger.addresses)
 
     def _expanded_txs_incoming(self) -> DataFrame:
-        return flows.incoming_payments(self.members.df, self.ledger.txs, self.members.broadcast)
+        return flows.incoming_payments(self.members, self.ledger.txs)
 
     def _expanded_txs_outgoing(self) -> DataFrame:
-        return flows.outgoing_payments(self.members.df, self.ledger.txs, self.members.broadcast)
+        return flows.outgoing_payments(self.members, self.ledger.txs)
 
     def _expanded_rel_outgoing(self) -> DataFrame:
         return self.seed_relations
 
     def _expanded_rel_outgoing_cluster_tags(self) -> DataFrame:
-        return attribution.counterparty_tags(self.seed_relations, self.tags_by_cluster, self.policy)
+        return attribution.counterparty_tags(self.seed_relations, self.tags_by_cluster)
 
     def _expanded_addresses_cluster_tags(self) -> DataFrame:
-        return attribution.member_cluster_tags(self.members.df, self.tags_by_cluster, self.policy)
+        return attribution.member_cluster_tags(self.members, self.tags_by_cluster)
 
     def _expanded_addresses_cluster_stats(self) -> DataFrame:
-        return stats.cluster_stats(self.members.df, self.ledger.clusters, self.members.broadcast)
+        return stats.cluster_stats(self.members, self.ledger.clusters)
 
     def _collector_addresses_w_cluster(self) -> DataFrame:
-        return self.collector_members.df
+        return self.collector_members
 
     def _collector_addresses_stats(self) -> DataFrame:
-        return stats.address_stats(self.collector_members.df, self.ledger.addresses, self.collector_members.broadcast)
+        return stats.address_stats(self.collector_members, self.ledger.addresses)
 
     def _collector_cluster_tags(self) -> DataFrame:
-        return attribution.member_cluster_tags(self.collector_members.df, self.tags_by_cluster, self.policy)
+        return attribution.member_cluster_tags(self.collector_members, self.tags_by_cluster)
 
     def _collector_cluster_stats(self) -> DataFrame:
-        return stats.cluster_stats(self.collector_members.df, self.ledger.clusters, self.collector_members.broadcast)
+        return stats.cluster_stats(self.collector_members, self.ledger.clusters)
 
     def _collector_rel_outgoing(self) -> DataFrame:
         return self.collector_relations
 
     def _collector_rel_outgoing_cluster_tags(self) -> DataFrame:
-        return attribution.counterparty_tags(self.collector_relations, self.tags_by_cluster, self.policy)
+        return attribution.counterparty_tags(self.collector_relations, self.tags_by_cluster)
 
     def _blockchain_stats(self) -> DataFrame:
         lg = self.ledger

@@ -19,9 +19,9 @@ EXCHANGE_CATEGORY = "exchange"
 
 def money_trail(ex: Extraction, k: int) -> DataFrame:
     """(family, address, hop): addresses reached from each family's widened addresses in 1..k edges."""
-    starts = ex.members.df.select(F.col("family").alias("group"), F.col("address").alias("node"))
+    starts = ex.members.select(F.col("family").alias("group"), F.col("address").alias("node"))
     edges = ex.ledger.address_relations.select(F.col("src_address").alias("src"), F.col("dst_address").alias("dst"))
-    reached = graph.reach_within(starts, edges, k, ex.policy)
+    reached = graph.reach_within(starts, edges, k)
     return reached.select(F.col("group").alias("family"), F.col("node").alias("address"), F.col("hop").cast("int"))
 
 
@@ -33,9 +33,9 @@ def money_trail_hops(spark: SparkSession, root: str, k: int = DEFAULT_HOPS) -> D
 def cluster_trail_hops(spark: SparkSession, root: str, k: int = DEFAULT_HOPS) -> DataFrame:
     """Every cluster each family's money reached within ``k`` cluster-to-cluster hops."""
     ex = Extraction.open(spark, root)
-    starts = ex.members.df.select(F.col("family").alias("group"), F.col("cluster").alias("node"))
+    starts = ex.members.select(F.col("family").alias("group"), F.col("cluster").alias("node"))
     edges = ex.ledger.cluster_relations.select(F.col("src_cluster").alias("src"), F.col("dst_cluster").alias("dst"))
-    reached = graph.reach_within(starts, edges, k, ex.policy)
+    reached = graph.reach_within(starts, edges, k)
     return reached.select(F.col("group").alias("family"), F.col("node").alias("cluster"), F.col("hop").cast("int"))
 
 
@@ -49,7 +49,7 @@ def exchange_cashout_hops(spark: SparkSession, root: str, k: int = CASHOUT_HOPS)
     trail = money_trail(ex, k)
     is_exchange = F.array_contains(split_list("categories"), EXCHANGE_CATEGORY)
     exchanges = ex.tags_by_cluster.where(is_exchange).select("cluster")
-    located = lookup_clusters(trail, "address", ex.ledger.address_clusters, "cluster", ex.policy, how="inner")
+    located = lookup_clusters(trail, "address", ex.ledger.address_clusters, "cluster", how="inner")
     hits = located.join(exchanges, "cluster", "left_semi")
     per_hop = hits.groupBy("family", "cluster", "hop").agg(F.count(F.lit(1)).alias("addresses"))
     nearest = per_hop.groupBy("family", "cluster").agg(F.min(F.struct("hop", "addresses")).alias("best"))
@@ -67,7 +67,7 @@ def collector_family_reach(spark: SparkSession, root: str, k: int = DEFAULT_HOPS
     """
     ex = Extraction.open(spark, root)
     trail = money_trail(ex, k)
-    own = ex.members.df.where(F.col("address").isNotNull()).select("family", "address", F.lit(0).alias("hop"))
+    own = ex.members.where(F.col("address").isNotNull()).select("family", "address", F.lit(0).alias("hop"))
     collectors = ex.ledger.collectors.select("address").where(F.col("address").isNotNull()).distinct()
     reached = trail.unionByName(own).join(collectors, "address", "left_semi")
     return reached.groupBy("address").agg(

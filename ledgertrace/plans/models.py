@@ -17,4 +17,4 @@ def cluster_category_classifier(spark: SparkSession, root: str) -> DataFrame:
 def family_address_classifier(spark: SparkSession, root: str) -> DataFrame:
     """A ransom-receiver score for every address not on the widened watchlist."""
     ex = Extraction.open(spark, root)
-    return classifiers.receiver_scores(ex.ledger.addresses, ex.members.df)
+    return classifiers.receiver_scores(ex.ledger.addresses, ex.members)

@@ -210,4 +210,4 @@ def blockchain_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def expand_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Filtered seeds widened to every address of their clusters."""
-    return Extraction.open(spark, root).members.df
+    return Extraction.open(spark, root).members

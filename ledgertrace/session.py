@@ -1,4 +1,4 @@
-"""Session settings, the join policy and the shared work folder.
+"""Session settings and the shared work folder.
 
 Everything here reads its settings from the running ``SparkSession`` so a
 cluster deployment configures the library through ordinary Spark
@@ -9,18 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark configuration key for the largest row count that a watchlist-derived
-# frame may have and still be broadcast to every executor.
-BROADCAST_ROWS_KEY = "ledgertrace.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
-
 # Settings applied to sessions built by ``build_session``; a cluster sets the
 # same through its own configuration.
 RECOMMENDED_CONF = {
+    # Frames are stored as compressed Parquet before they join ledger tables, so their bytes are known.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,23 +38,6 @@ def build_session(app_name: str = "ledgertrace", master: str | None = None, **co
     return builder.getOrCreate()
 
 
-@dataclass(frozen=True)
-class JoinPolicy:
-    """How to join a watchlist-derived frame against a ledger-sized table.
-
-    A frame is broadcast only after it has been materialised and counted at
-    or below ``broadcast_rows``; above that the join is left to a shuffle,
-    where adaptive execution splits skewed keys.
-    """
-
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-
-    @classmethod
-    def from_session(cls, spark: SparkSession) -> "JoinPolicy":
-        value = spark.conf.get(BROADCAST_ROWS_KEY, None)
-        return cls(int(value)) if value else cls()
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -102,9 +81,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_dir(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def sized(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``df`` and return it together with its exact row count."""
-    stored = materialize(df)
-    return stored, stored.count()

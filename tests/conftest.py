@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="ledgertrace-test-checkpoints-")
@@ -25,6 +26,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(params=["-1", "10m"])
+def broadcast_limit(spark, request):
+    """Runs a test without and with broadcast joins."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)

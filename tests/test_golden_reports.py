@@ -9,7 +9,6 @@ from hand_ledger import TRUSTED, write_hand_ledger
 
 from ledgertrace import schemas
 from ledgertrace.plans.extraction import Extraction
-from ledgertrace.session import JoinPolicy
 from ledgertrace.sources.ledger import Ledger
 
 G1 = (1, 1, "Market", "shop")
@@ -71,14 +70,13 @@ def hand_root(spark, tmp_path_factory):
     return write_hand_ledger(spark, str(tmp_path_factory.mktemp("hand-ledger")))
 
 
-def extraction(spark, root, broadcast_rows):
-    return Extraction(Ledger(spark, root), JoinPolicy(broadcast_rows), trusted_sources=TRUSTED)
+def extraction(spark, root):
+    return Extraction(Ledger(spark, root), trusted_sources=TRUSTED)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_report_rows(spark, hand_root, name, broadcast_rows):
-    df = extraction(spark, hand_root, broadcast_rows).report(name)
+def test_report_rows(spark, hand_root, name, broadcast_limit):
+    df = extraction(spark, hand_root).report(name)
     assert Counter(tuple(r) for r in df.collect()) == Counter(EXPECTED[name])
     if name in REPORT_SCHEMA:
         assert [(f.name, f.dataType) for f in df.schema.fields] == [
@@ -89,8 +87,8 @@ def test_report_rows(spark, hand_root, name, broadcast_rows):
 
 
 def test_expansion_and_cluster_tags(spark, hand_root):
-    ex = extraction(spark, hand_root, 1_000)
-    members = Counter(tuple(r) for r in ex.members.df.collect())
+    ex = extraction(spark, hand_root)
+    members = Counter(tuple(r) for r in ex.members.collect())
     assert members == Counter(
         [(a, f, 1) for a in ("a1", "a2", "a3") for f in BOTH] + [("s1", "Alpha", None), ("ghost", "Gamma", None)]
     )
@@ -100,7 +98,7 @@ def test_expansion_and_cluster_tags(spark, hand_root):
 def test_family_totals_count_shared_clusters_for_both_families(spark, hand_root):
     from ledgertrace.operators import family
 
-    ex = extraction(spark, hand_root, 1_000)
+    ex = extraction(spark, hand_root)
     inflow = {r["family"]: tuple(r)[1:] for r in family.payment_totals(ex.report("expanded_txs_incoming")).collect()}
     assert inflow == {"Alpha": (4, 3, 3, 170, 1000, 3000), "Beta": (3, 2, 2, 130, 1000, 2000)}
     outflow = {r["family"]: tuple(r)[1:] for r in family.payment_totals(ex.report("expanded_txs_outgoing")).collect()}

@@ -9,7 +9,6 @@ import pytest
 
 from ledgertrace import schemas
 from ledgertrace.operators import graph, ledger
-from ledgertrace.session import JoinPolicy
 
 
 def bfs_reach(starts, edges, k):
@@ -41,8 +40,7 @@ def bfs_reach(starts, edges, k):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_reach_within_matches_bfs(spark, seed, broadcast_rows):
+def test_reach_within_matches_bfs(spark, seed, broadcast_limit):
     rng = random.Random(seed)
     nodes = [f"n{i}" for i in range(40)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)]
@@ -51,7 +49,7 @@ def test_reach_within_matches_bfs(spark, seed, broadcast_rows):
     e = spark.createDataFrame(edges, "src string, dst string")
     s = spark.createDataFrame(starts, "group string, node string")
     for k in (1, 3):
-        got = graph.reach_within(s, e, k, JoinPolicy(broadcast_rows))
+        got = graph.reach_within(s, e, k)
         assert {(r["group"], r["node"]): r["hop"] for r in got.collect()} == bfs_reach(starts, edges, k)
 
 

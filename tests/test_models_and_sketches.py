@@ -78,8 +78,8 @@ def test_receiver_scores_rank_hidden_receivers_high(spark):
 def test_receiver_scores_cover_every_other_address(spark):
     root = tables_dir("sf0.01")
     ex = Extraction.open(spark, root)
-    scores = classifiers.receiver_scores(ex.ledger.addresses, ex.members.df)
-    others = ex.ledger.addresses.join(ex.members.df.select("address"), "address", "left_anti")
+    scores = classifiers.receiver_scores(ex.ledger.addresses, ex.members)
+    others = ex.ledger.addresses.join(ex.members.select("address"), "address", "left_anti")
     assert scores.count() == others.count()
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 

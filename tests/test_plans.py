@@ -10,7 +10,6 @@ from table_folders import tables_dir
 from ledgertrace.operators import attribution, flows
 from ledgertrace.plans import analytics, reports
 from ledgertrace.plans.extraction import Extraction
-from ledgertrace.session import JoinPolicy
 from ledgertrace.sources.ledger import Ledger
 
 
@@ -24,9 +23,8 @@ def scan_lines(plan: str, table: str) -> list[str]:
 
 @pytest.mark.parametrize("side, other", [("outputs", "inputs"), ("inputs", "outputs")])
 def test_broadcast_payments_do_not_shuffle_the_ledger(spark, side, other):
-    ex = Extraction(Ledger(spark, tables_dir("sf0.01")), JoinPolicy(1_000_000))
-    assert ex.members.broadcast
-    plan = plan_of(flows.member_payments(ex.members.df, ex.ledger.txs, side, True))
+    ex = Extraction(Ledger(spark, tables_dir("sf0.01")))
+    plan = plan_of(flows.member_payments(ex.members, ex.ledger.txs, side))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
     (scan,) = scan_lines(plan, "ledger_txs")
@@ -35,11 +33,10 @@ def test_broadcast_payments_do_not_shuffle_the_ledger(spark, side, other):
 
 
 def test_oversized_members_fall_back_to_a_shuffle_join(spark):
-    ex = Extraction(Ledger(spark, tables_dir("sf0.01")), JoinPolicy(0))
-    assert not ex.members.broadcast
+    ex = Extraction(Ledger(spark, tables_dir("sf0.01")))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(flows.incoming_payments(ex.members.df, ex.ledger.txs, ex.members.broadcast))
+        plan = plan_of(flows.incoming_payments(ex.members, ex.ledger.txs))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange hashpartitioning(address" in plan

@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgertrace.operators import watchlist
-from ledgertrace.session import JoinPolicy
 
 ADDRESSES = [f"1addr{i}" for i in range(12)] + [" 1addr0", None]
 FAMILIES = ["Alpha", "Beta", "Unknown", "Ransomware", "unknown", None]
@@ -17,11 +16,11 @@ seed_rows = st.lists(st.tuples(st.sampled_from(ADDRESSES), st.sampled_from(FAMIL
 cluster_map = st.dictionaries(st.sampled_from(ADDRESSES[:12]), st.integers(0, 3), max_size=12)
 
 
-def widen(spark, seeds, clusters, broadcast_rows):
+def widen(spark, seeds, clusters):
     s = spark.createDataFrame(seeds, "address string, family string")
     m = spark.createDataFrame(list(clusters.items()), "address string, cluster bigint")
     filtered = watchlist.exclude_families(s)
-    return Counter(tuple(r) for r in watchlist.expand_watchlist(filtered, m, JoinPolicy(broadcast_rows)).collect())
+    return Counter(tuple(r) for r in watchlist.expand_watchlist(filtered, m).collect())
 
 
 def brute_force(seeds, clusters):
@@ -37,12 +36,11 @@ def brute_force(seeds, clusters):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(seeds=seed_rows, clusters=cluster_map)
-def test_widening_laws(spark, seeds, clusters):
-    widened = widen(spark, seeds, clusters, 1_000)
+def test_widening_laws(spark, broadcast_limit, seeds, clusters):
+    widened = widen(spark, seeds, clusters)
     assert widened == brute_force(seeds, clusters)
-    assert widened == widen(spark, seeds, clusters, 0)
-    assert widened == widen(spark, seeds + seeds, clusters, 1_000)
-    again = widen(spark, [(a, f) for a, f, _ in widened], clusters, 1_000)
+    assert widened == widen(spark, seeds + seeds, clusters)
+    again = widen(spark, [(a, f) for a, f, _ in widened], clusters)
     assert again == widened
     assert all(c == 1 for c in widened.values())
 

@@ -10,7 +10,6 @@ import pytest
 from ledgertrace import schemas
 from ledgertrace.operators import flows
 from ledgertrace.operators.joins import lookup_clusters
-from ledgertrace.session import JoinPolicy
 
 FORCE_SKEW_SPLIT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,7 +51,7 @@ def test_payments_to_a_hot_address_split_and_stay_exact(spark, skew_settings):
     rows, txs = hot_ledger(spark)
     watched = {"hot"} | {f"a{i}" for i in range(0, 5000, 3)}
     members = spark.createDataFrame([(a, "F", 1) for a in sorted(watched)], schemas.MEMBERS)
-    df = flows.incoming_payments(members, txs, broadcast=False)
+    df = flows.incoming_payments(members, txs)
     got = Counter((r["address"], r["value_satoshi"]) for r in df.collect())
     assert got == Counter((a, v) for r in rows for a, v in r[4] if a in watched)
     assert "skew=true" in final_plan(df)
@@ -62,7 +61,7 @@ def test_cluster_lookup_of_a_hot_address_split_and_stay_exact(spark, skew_settin
     rows, txs = hot_ledger(spark)
     legs = txs.selectExpr("inline(outputs)")
     clusters = spark.createDataFrame([("hot", 0)] + [(f"a{i}", i % 7) for i in range(0, 5000, 2)], schemas.ADDRESS_CLUSTERS)
-    df = lookup_clusters(legs, "address", clusters, "cluster", JoinPolicy(0))
+    df = lookup_clusters(legs, "address", clusters, "cluster")
     mapping = {"hot": 0, **{f"a{i}": i % 7 for i in range(0, 5000, 2)}}
     got = Counter((r["address"], r["cluster"]) for r in df.collect())
     assert got == Counter((a, mapping.get(a)) for r in rows for a, _ in r[4])

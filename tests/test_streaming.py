@@ -29,8 +29,8 @@ def test_incoming_report_over_arrivals_and_restart(spark, scratch):
     for number, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
         batch = txs.where((F.col("pos") >= lo) & (F.col("pos") < hi)).drop("pos")
         batch.write.parquet(f"{landing}/arrival={number}")
-        stored = refresh_incoming_report(spark, f"{landing}/*", ex.members.df, ex.members.broadcast, report, checkpoint)
-        again = refresh_incoming_report(spark, f"{landing}/*", ex.members.df, ex.members.broadcast, report, checkpoint)
+        stored = refresh_incoming_report(spark, f"{landing}/*", ex.members, report, checkpoint)
+        again = refresh_incoming_report(spark, f"{landing}/*", ex.members, report, checkpoint)
         assert rows(again) == rows(stored)
     assert rows(stored) == rows(ex.report("expanded_txs_incoming"))
 
@@ -54,7 +54,7 @@ def test_hourly_inflow_equals_batch_windows_before_the_watermark(spark, scratch)
     root = tables_dir("sf0.01")
     ex = Extraction.open(spark, root)
     stream = jobs.ledger_stream(spark, root, glob="ledger_txs.parquet")
-    windows = jobs.hourly_family_inflow(jobs.payment_alerts(ex.members.df, stream, ex.members.broadcast), "3 hours")
+    windows = jobs.hourly_family_inflow(jobs.payment_alerts(ex.members, stream), "3 hours")
     jobs.append_to_table(windows, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
 
