@@ -99,7 +99,7 @@ def test_hourly_inflow_drops_rows_later_than_the_bound(spark, scratch):
     for number, rows in enumerate(batches):
         spark.createDataFrame(rows, schemas.LEDGER_TXS).write.parquet(f"{landing}/arrival={number}")
         stream = jobs.ledger_stream(spark, f"{landing}/*")
-        windows = jobs.hourly_family_inflow(jobs.payment_alerts(members, stream, True), "3 hours")
+        windows = jobs.hourly_family_inflow(jobs.payment_alerts(members, stream), "3 hours")
         jobs.append_to_table(windows, out, checkpoint).awaitTermination()
     got = {
         int(r["window_start"].timestamp()) - base: (r["payments"], r["satoshi"])
