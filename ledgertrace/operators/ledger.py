@@ -70,8 +70,8 @@ def _version_rank(txs: DataFrame) -> Column:
     return F.struct(*parts)
 
 
-def both_sides(txs: DataFrame) -> DataFrame:
-    """All legs of both sides from one scan: tx_hash, timestamp, address, value, side ('in'/'out')."""
+def both_sides(txs: DataFrame, *more: str) -> DataFrame:
+    """All legs of both sides from one scan: tx_hash, timestamp, ``more``, address, value, side ('in'/'out')."""
 
     def tagged(side: str, label: str) -> Column:
         return F.transform(
@@ -81,7 +81,7 @@ def both_sides(txs: DataFrame) -> DataFrame:
             ),
         )
 
-    return txs.select("tx_hash", "timestamp", F.inline(F.concat(tagged("inputs", "in"), tagged("outputs", "out"))))
+    return txs.select("tx_hash", "timestamp", *more, F.inline(F.concat(tagged("inputs", "in"), tagged("outputs", "out"))))
 
 
 def _per_address_tx(txs: DataFrame) -> DataFrame:
@@ -311,10 +311,10 @@ def derive_address_relations(txs: DataFrame) -> DataFrame:
     NULL addresses are skipped.  Per (src, dst): ``no_transactions`` distinct
     transactions and the estimated satoshi.
 
-    A transaction's edges are built inside its own row with array functions,
-    so no leg is shuffled to meet the other side; the per-transaction edges
-    are the output edges themselves, summed over transactions with a map-side
-    partial aggregation.
+    A transaction's payers and payees are unnested one after the other from
+    its own row, so no leg is shuffled to meet the other side and no row holds
+    all pairs; the edges are summed over transactions with a map-side partial
+    aggregation.
     """
 
     def per_address(side: str) -> Column:
@@ -339,27 +339,11 @@ def derive_address_relations(txs: DataFrame) -> DataFrame:
         F.size("ins").alias("n_in"),
     )
 
-    def share(i: Column) -> Column:
-        return F.when(F.col("in_total") > 0, i["value"].cast("double") / F.col("in_total")).otherwise(
-            F.lit(1.0) / F.col("n_in")
-        )
-
-    edges = totals.select(
-        F.inline(
-            F.flatten(
-                F.transform(
-                    "ins",
-                    lambda i: F.transform(
-                        "outs",
-                        lambda o: F.struct(
-                            i["address"].alias("src_address"),
-                            o["address"].alias("dst_address"),
-                            (o["value"].cast("double") * share(i)).alias("value"),
-                        ),
-                    ),
-                )
-            )
-        )
+    payer, payee = F.col("payer"), F.col("payee")
+    share = F.when(F.col("in_total") > 0, payer["value"].cast("double") / F.col("in_total")).otherwise(F.lit(1.0) / F.col("n_in"))
+    pairs = totals.select("*", F.explode("ins").alias("payer")).select("in_total", "n_in", "payer", F.explode("outs").alias("payee"))
+    edges = pairs.select(
+        payer["address"].alias("src_address"), payee["address"].alias("dst_address"), (payee["value"].cast("double") * share).alias("value")
     )
     return edges.groupBy("src_address", "dst_address").agg(
         F.count(F.lit(1)).alias("no_transactions"),

@@ -29,7 +29,7 @@ pay AS (
     SELECT l.address, lower(hex(l.tx_hash)) AS tx_hash, l."timestamp", l.value AS value_satoshi, m.family
     FROM legs l JOIN members m ON l.address = m.address)"""
 
-_DEDUP_CTE = """dedup AS (
+DEDUP_CTE = """dedup AS (
     SELECT tx_hash, height, "timestamp", inputs, outputs FROM (
         SELECT *, row_number() OVER (
             PARTITION BY tx_hash
@@ -40,7 +40,7 @@ _DEDUP_CTE = """dedup AS (
         FROM ledger_txs)
     WHERE rn = 1)"""
 
-_DEDUP_LEGS_CTE = f"""{_DEDUP_CTE},
+_DEDUP_LEGS_CTE = f"""{DEDUP_CTE},
 {legs_cte('outputs', 'outs', 'dedup')},
 {legs_cte('inputs', 'ins', 'dedup')},
 all_legs AS (
@@ -280,7 +280,7 @@ SELECT lower(hex(tx_hash)) AS tx_hash, height, "timestamp", address, value FROM
 TRANSACTION_INPUT_LEGS_SQL = f"""WITH {legs_cte('inputs')}
 SELECT lower(hex(tx_hash)) AS tx_hash, height, "timestamp", address, value FROM legs"""
 
-LEDGER_REPLAY_DEDUP_SQL = f"WITH {_DEDUP_CTE}\nSELECT * FROM dedup"
+LEDGER_REPLAY_DEDUP_SQL = f"WITH {DEDUP_CTE}\nSELECT * FROM dedup"
 
 ADDRESS_TOTALS_FROM_LEDGER_SQL = f"""WITH {_DEDUP_LEGS_CTE}
 SELECT address,
@@ -320,7 +320,7 @@ SELECT coalesce(c.cluster, m.cluster) AS cluster, c.no_addresses AS stored, coal
        coalesce(m.mapped, 0) - c.no_addresses AS diff
 FROM clusters c FULL OUTER JOIN m ON c.cluster = m.cluster"""
 
-LEDGER_ACTIVITY_BY_MONTH_SQL = f"""WITH {_DEDUP_CTE},
+LEDGER_ACTIVITY_BY_MONTH_SQL = f"""WITH {DEDUP_CTE},
 m AS (SELECT {_MONTH_SQL} AS month, count(*) AS transactions,
              CAST(sum(coalesce(len(inputs), 0)) AS BIGINT) AS inputs,
              CAST(sum(coalesce(len(outputs), 0)) AS BIGINT) AS outputs, max(height) AS max_height
@@ -516,7 +516,7 @@ def approx_active_addresses_by_month(spark: SparkSession, root: str) -> DataFram
 # -- who paid -----------------------------------------------------------------------
 
 RANSOM_PAYER_CLUSTERS_SQL = f"""WITH {MEMBERS_CTE},
-{_DEDUP_CTE},
+{DEDUP_CTE},
 {legs_cte('outputs', 'outs', 'dedup')},
 paid AS (
     SELECT o.tx_hash, m.family, sum(o.value) AS received

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrace.plans import analytics, graphs, job, models, reports, streams
+from ledgertrace.plans import analytics, graphs, investigation, job, models, reports, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -71,6 +71,13 @@ QUERIES: dict[str, Query] = {
         "multi_input_clustering",
         "collector_family_reach",
     )},
+    **{name: getattr(investigation, name) for name in (
+        "actor_directory",
+        "tag_history",
+        "family_income_usd",
+        "ransom_destinations",
+        "ledger_store_build",
+    )},
     **{name: getattr(models, name) for name in ("cluster_category_classifier", "family_address_classifier")},
     **{name: getattr(streams, name) for name in (
         "payment_alert_stream",
