@@ -9,6 +9,7 @@ figures from the legs and compare them with the stored, upstream figures.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,25 +240,23 @@ def _key_text(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def dangling_references(
-    address_refs: Mapping[str, DataFrame],
-    cluster_refs: Mapping[str, DataFrame],
+    address_refs: Mapping[tuple[str, ...], DataFrame],
+    cluster_refs: Mapping[tuple[str, ...], DataFrame],
     addresses: DataFrame,
     clusters: DataFrame,
 ) -> DataFrame:
     """Per reference kind: references, those with no entity row, and distinct missing values.
 
-    Each mapping gives a one-column frame ``value`` of referencing values.
+    Each frame has columns ``reference`` and ``value`` for the kinds of its key, so that a table with
+    several references is scanned once.
     References are first counted per distinct value (hot addresses collapse
     map-side), then matched once against the entity keys.  Every kind gets a
     row, with zeros when it has no references.
     """
 
-    def audit(refs: Mapping[str, DataFrame], entity_keys: DataFrame) -> DataFrame:
-        stacked = None
-        for kind, values in refs.items():
-            part = values.where(F.col("value").isNotNull()).select(F.lit(kind).alias("reference"), "value")
-            stacked = part if stacked is None else stacked.unionByName(part)
-        counted = stacked.groupBy("reference", "value").agg(F.count(F.lit(1)).alias("n"))
+    def audit(refs: Mapping[tuple[str, ...], DataFrame], entity_keys: DataFrame) -> DataFrame:
+        stacked = reduce(DataFrame.unionByName, [frame.select("reference", "value") for frame in refs.values()])
+        counted = stacked.where(F.col("value").isNotNull()).groupBy("reference", "value").agg(F.count(F.lit(1)).alias("n"))
         keys = entity_keys.select(F.col(entity_keys.columns[0]).alias("value")).distinct()
         found = keys.withColumn("found", F.lit(True))
         matched = counted.join(found, "value", "left")
@@ -272,7 +271,7 @@ def dangling_references(
         audit(cluster_refs, clusters.select("cluster"))
     )
     kinds = addresses.sparkSession.createDataFrame(
-        [(kind,) for kind in [*address_refs, *cluster_refs]], "reference string"
+        [(kind,) for kinds in [*address_refs, *cluster_refs] for kind in kinds], "reference string"
     )
     every = kinds.join(counted, "reference", "left")
     return every.select(

@@ -460,26 +460,23 @@ def ledger_key_audit(spark: SparkSession, root: str) -> DataFrame:
 def dangling_reference_audit(spark: SparkSession, root: str) -> DataFrame:
     """References to addresses or clusters that have no entity row."""
     lg = Ledger(spark, root)
-    txs = lg.txs
-    rel = lg.address_relations
-    crel = lg.cluster_relations
 
-    def leg_addresses(side: str) -> DataFrame:
-        return txs.select(F.inline(side)).select(F.col("address").alias("value"))
+    def references(table: DataFrame, **columns: str) -> dict[tuple[str, ...], DataFrame]:
+        """The values of each column under the name of its kind of reference, from one scan."""
+        values = [F.struct(F.lit(kind).alias("reference"), F.col(c).alias("value")) for kind, c in columns.items()]
+        return {tuple(columns): table.select(F.inline(F.array(*values)))}
 
+    kind = F.when(F.col("side") == "out", "output_leg").otherwise("input_leg").alias("reference")
     address_refs = {
-        "output_leg": leg_addresses("outputs"),
-        "input_leg": leg_addresses("inputs"),
-        "relation_src": rel.select(F.col("src_address").alias("value")),
-        "relation_dst": rel.select(F.col("dst_address").alias("value")),
-        "tag": lg.tags.select(F.col("address").alias("value")),
-        "seed": lg.seeds.select(F.col("address").alias("value")),
-        "collector": lg.collectors.select(F.col("address").alias("value")),
+        ("output_leg", "input_leg"): ledger.both_sides(lg.txs).select(kind, F.col("address").alias("value")),
+        **references(lg.address_relations, relation_src="src_address", relation_dst="dst_address"),
+        **references(lg.tags, tag="address"),
+        **references(lg.seeds, seed="address"),
+        **references(lg.collectors, collector="address"),
     }
     cluster_refs = {
-        "address_cluster": lg.address_clusters.select(F.col("cluster").alias("value")),
-        "cluster_relation_src": crel.select(F.col("src_cluster").alias("value")),
-        "cluster_relation_dst": crel.select(F.col("dst_cluster").alias("value")),
+        **references(lg.address_clusters, address_cluster="cluster"),
+        **references(lg.cluster_relations, cluster_relation_src="src_cluster", cluster_relation_dst="dst_cluster"),
     }
     return ledger.dangling_references(address_refs, cluster_refs, lg.addresses, lg.clusters)
 
