@@ -1,8 +1,8 @@
 """Training documents that hold benchmark items, exact or edited.
 
-Rare word triples of the items are looked up in the documents.  Where one occurs, the words around it are
-aligned with the item (Smith-Waterman), so that changed, missing and added words lower the score but don't
-hide the copy.
+All word triples of the items are looked up in the documents.  Where one occurs and enough of the item's words
+are near, the words around it are aligned with the item (Smith-Waterman), so that changed, missing and added
+words lower the score but don't hide the copy.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Benchmark items that are looked up in one pass over the documents; this bounds what tasks get sent.
 BLOCK_ITEMS = 20_000
+# Passages are aligned together up to this many words, which bounds the memory of a task.
+ALIGNED_WORDS = 2_000_000
 LEAKS_SCHEMA = "doc_id long, item_id long, score double, start long, end long"
 
 
@@ -32,6 +34,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     Neither case (A-Z) nor punctuation around a word counts.
     """
     raw, at = text_buffers(texts)
+    if not len(raw):
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none, none, np.zeros_like(at), at
     starts, ends = bare_spans(raw, at)
     return span_hashes(raw, starts, ends, fold_case=True), starts, ends, np.searchsorted(starts, at), at
 
@@ -56,26 +61,18 @@ class Items:
     place: np.ndarray
 
 
-def _rare_seeds(ids: np.ndarray, words: np.ndarray, bounds: np.ndarray, frequency: dict[int, int]) -> Items:
-    """Keep the rarer half of each item's seeds, going by how often their words occur in the documents.
+def indexed(ids: np.ndarray, texts: pa.Array) -> Items:
+    """Items with all their seeds.
 
-    Judging by single words keeps a seed rare however often its item has leaked.  Seeds with a word that no
-    document has can't be found and don't take the place of others.
+    None is left out for being common: at a third of changed words a copy may have a single seed left, and that
+    can be any.
     """
-    log = np.array([np.log(n) if (n := frequency.get(int(w), 0)) else np.inf for w in words.view(np.int64)])
-    seeds, item, place = [], [], []
-    for i in range(len(ids)):
-        own = words[bounds[i] : bounds[i + 1]]
-        found = _seeds(own)
-        common = np.convolve(log[bounds[i] : bounds[i + 1]], np.ones(SEED_WORDS), "valid") if len(found) else np.zeros(0)
-        chosen = np.argsort(common, kind="stable")[: -(-len(found) // 2)]
-        chosen = chosen[np.isfinite(common[chosen])]
-        seeds.append(found[chosen])
-        item.append(np.full(len(chosen), i))
-        place.append(chosen)
-    seeds, item, place = map(np.concatenate, (seeds, item, place))
+    words, _, _, bounds, _ = _words(texts)
+    count = np.maximum(0, np.diff(bounds) - SEED_WORDS + 1)
+    at, item = ragged(bounds[:-1], count), np.repeat(np.arange(len(ids)), count)
+    seeds = _seeds(words)[at]
     order = np.argsort(seeds, kind="stable")
-    return Items(ids, words, bounds, seeds[order], item[order], place[order])
+    return Items(ids, words, bounds, seeds[order], item[order], (at - bounds[item])[order])
 
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +124,14 @@ def leaks_in(texts: pa.Array, items: Items, least_score: float) -> tuple[np.ndar
     to_word = np.minimum(bounds[text[order[heads]] + 1], begin[order[tails]] + length[order[heads]] + slack)
     of_text, of_item = text[order[heads]], item[order[heads]]
     scores, last_word = np.zeros(len(heads)), np.zeros(len(heads), np.int64)
-    for part in range(0, len(heads), 500):
-        rows = range(part, min(part + 500, len(heads)))
-        own = [items.words[items.bounds[of_item[r]] : items.bounds[of_item[r] + 1]] for r in rows]
-        scores[part : part + 500], last_word[part : part + 500] = alignment_scores(own, [found[from_word[r] : to_word[r]] for r in rows])
+    own = [items.words[items.bounds[i] : items.bounds[i + 1]] for i in of_item]
+    # The score is at most the share of the item's words that the passage has.
+    likely = np.array([r for r in range(len(heads)) if np.isin(own[r], found[from_word[r] : to_word[r]]).mean() >= least_score], np.int64)
+    likely = likely[np.argsort((from_word - to_word)[likely], kind="stable")]
+    while len(likely):
+        rows = likely[: max(1, min(500, ALIGNED_WORDS // int(to_word[likely[0]] - from_word[likely[0]])))]
+        scores[rows], last_word[rows] = alignment_scores([own[r] for r in rows], [found[from_word[r] : to_word[r]] for r in rows])
+        likely = likely[len(rows) :]
     best = np.lexsort((-scores, of_item, of_text))
     best = best[np.append(True, (np.diff(of_text[best]) != 0) | (np.diff(of_item[best]) != 0))[: len(best)]]
     best = best[scores[best] >= least_score]
@@ -138,30 +139,11 @@ def leaks_in(texts: pa.Array, items: Items, least_score: float) -> tuple[np.ndar
     return of_text[best], of_item[best], scores[best], starts[from_word[best]] - base, ends[from_word[best] + last_word[best]] - base
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark in blocks of bounded size, each with the seeds that are rare in ``docs``."""
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark in blocks of bounded size."""
     rows = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator()
     while block := list(islice(rows, BLOCK_ITEMS)):
-        words, _, _, bounds, _ = _words(pa.array([r["text"] for r in block]))
-        yield _rare_seeds(np.array([-1 if r["item_id"] is None else r["item_id"] for r in block]), words, bounds, _frequency(docs, np.unique(words)))
-
-
-def _frequency(docs: DataFrame, wanted: np.ndarray) -> dict[int, int]:
-    """How often each of the ``wanted`` words occurs in all documents."""
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            for first, last in grouped(batch["text"]):
-                found = _words(batch["text"].slice(first, last - first))[0]
-                at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                total += np.bincount(at[wanted[at] == found], minlength=len(wanted))
-        yield pa.record_batch([pa.array(wanted.view(np.int64)), pa.array(total)], names=["word", "count"])
-
-    if not len(wanted):
-        return {}
-    counts = docs.select("text").mapInArrow(occurrences, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    return {r["word"]: r["count"] for r in counts.collect()}
+        yield indexed(np.array([-1 if r["item_id"] is None else r["item_id"] for r in block]), pa.array([r["text"] for r in block]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -176,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
     Documents are only read, never shuffled: each block of items is sent to the tasks.
     """
     found = docs.sparkSession.createDataFrame([], LEAKS_SCHEMA)
-    for items in _blocks(docs, benchmark):
+    for items in _blocks(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -192,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; see ``find_leaks``."""
     clean = docs
-    for items in _blocks(docs, benchmark):
+    for items in _blocks(benchmark):
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

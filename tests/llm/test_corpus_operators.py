@@ -196,6 +196,18 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_without_their_rarest_words(spark):
+    rng = random.Random(12)
+    common = words(rng, 40, 5000).split()
+    item = [f"rare{i}" if i in (4, 9, 14) else rng.choice(common) for i in range(20)]
+    # A made-up copy in which just the rare words changed.
+    copy = ["other" if w.startswith("rare") else w for w in item]
+    docs = documents(spark, [" ".join(common * 20), "rare4 rare9 rare14", f"{words(rng, 30)} {' '.join(copy)} {words(rng, 30)}"])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in find_leaks(docs, benchmark).collect()] == [(2, 7, 31 / 40)]
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {0, 1}
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     rng = random.Random(9)
     # Made-up insults stand for toxic words.
