@@ -20,6 +20,8 @@ from ledgertrace.operators.components import connected_components
 from ledgertrace.session import materialize
 
 SKETCH = 64
+# Of a union's SKETCH smallest hashes a similar pair shares 48 on average; fewer than these have a chance below 1e-6.
+LEAST_SHARED = 30
 SHINGLE_WORDS = 5
 # Documents are linked if 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
@@ -75,10 +77,9 @@ def _alike(n: Column, m: Column, shared: Column) -> Column:
 def _least_shared(n: Column) -> Column:
     """How many kept hashes a document of n shingles surely shares with any that is similar to it.
 
-    Up to 48 shingles, all sets that can be similar are kept whole and the bound is exact.  Of a union's
-    64 smallest hashes a similar pair shares 48 on average; fewer than 30 have a chance below 1e-6.
+    Up to 48 shingles, all sets that can be similar are kept whole and the bound is exact.
     """
-    return F.when(n <= 48, F.ceil(n * SIMILAR / 100)).otherwise(F.floor(F.least(n, F.lit(SKETCH)) * 30 / SKETCH))
+    return F.when(n <= 48, F.ceil(n * SIMILAR / 100)).otherwise(F.floor(F.least(n, F.lit(SKETCH)) * LEAST_SHARED / SKETCH))
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -91,8 +92,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFra
 
     union = F.slice(F.array_sort(F.array_union("a_set", "b_set")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("a_set", "b_set")))
-    # The estimate's standard error is 0.054, so nothing that is similar falls 4.6 of them short.
-    likely = materialize(with_both(pairs, sketches).where(shared >= 0.5 * F.size(union)).select("a", "b"))
+    likely = materialize(with_both(pairs, sketches).where(shared * SKETCH >= LEAST_SHARED * F.size(union)).select("a", "b"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return materialize(with_both(likely, sets).where(_alike(F.size("a_set"), F.size("b_set"), shared)).select("a", "b"))
 

@@ -140,6 +140,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len({g for _, g, _ in got.values()}) < len(texts)
 
 
+def test_similar_sets_may_share_few_of_their_smallest_hashes(spark):
+    # 30 of the 64 smallest hashes are shared, and all later ones.
+    a, b = ([h for h in range(300) if h >= 64 or h < 30 or h % 2 == odd] for odd in (0, 1))
+    whole = spark.createDataFrame([(1, a), (2, b)], "doc_id long, hashes array<long>")
+    sketches = spark.createDataFrame([(1, a[:64]), (2, b[:64])], whole.schema)
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert [tuple(r) for r in near_duplicates._verified(pairs, sketches, whole).collect()] == [(1, 2)]
+
+
 @pytest.mark.parametrize("block", [1000, 1])
 def test_repeated_passages_match_all_strings(spark, texts, block, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_RUNS", block)
