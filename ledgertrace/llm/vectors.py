@@ -26,6 +26,8 @@ HALF_WINDOW = 2.0
 RECALL = 0.99999
 # Vectors in a block; two blocks are compared by one task.
 BLOCK = 500
+# Pairs whose cosines are computed at once, which bounds the memory of a task.
+PAIRS = 20_000
 
 
 def least_collisions() -> int:
@@ -54,6 +56,25 @@ def colliding_pairs(a: np.ndarray, b: np.ndarray, half: float, least: int) -> np
     return (counts >= least).reshape(len(a), len(b))
 
 
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of ``a`` with the same row of ``b``, all of length 1."""
+    return np.einsum("ij,ij->i", a, b)
+
+
+def near_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``a`` and ``b``, all of length 1, that have a cosine of ``cosine`` or more with each other.
+
+    Only pairs that collide on enough lines have their cosine computed.
+    """
+    directions = lines(a.shape[1])
+    half = HALF_WINDOW * sqrt(2 - 2 * cosine) / sqrt(a.shape[1])
+    i, j = np.nonzero(colliding_pairs(a @ directions, b @ directions, half, least_collisions()))
+    near = np.zeros(len(i), bool)
+    for k in range(0, len(i), PAIRS):
+        near[k : k + PAIRS] = cosines(a[i[k : k + PAIRS]], b[j[k : k + PAIRS]]) >= cosine
+    return i[near], j[near]
+
+
 def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is ``cosine`` or more.
 
@@ -100,8 +121,6 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     tasks = [f"transform(filter(sequence(0, {count}), b -> b < {count}), b -> {what})" for count, what in (("blocks", within), ("blocks_after", following), ("blocks_before", preceding))]
     dealt = placed.select("vec_id", "embedding", "label", "size", "block", F.explode(F.expr(f"concat({', '.join(tasks)})")).alias("t")).select("vec_id", "embedding", "label", "size", "block", "t.*")
 
-    least = least_collisions()
-
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids = table["vec_id"].to_numpy()
@@ -115,9 +134,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         root = np.arange(len(ids))
         links = np.zeros(len(ids), np.int64)
         if len(a) and len(b):
-            projected = x @ lines(x.shape[1])
-            likely = colliding_pairs(projected[a], projected[b], HALF_WINDOW * distance / sqrt(x.shape[1]), least)
-            i, j = np.nonzero(likely & (x[a] @ x[b].T >= cosine))
+            i, j = near_pairs(x[a], x[b], cosine)
             i, j = a[i], b[j]
             i, j = i[i != j], j[i != j]
             links += np.bincount(i, minlength=len(ids))

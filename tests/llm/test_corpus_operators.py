@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgertrace.llm import near_duplicates, passages
+from ledgertrace.llm import near_duplicates, passages, vectors
 from ledgertrace.llm.chat import format_conversations, parsed_turns, trained_text
 from ledgertrace.llm.decontamination import find_leaks, without_leaks
 from ledgertrace.llm.language import UNKNOWN, identify_language, train_language
@@ -193,6 +193,18 @@ def test_vectors_match_all_pairs(spark):
     assert near.sum() > 100
 
 
+def test_only_colliding_vectors_have_their_cosine_computed(monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((400, 64))
+    x[200:250] = x[:50] + 0.1 * rng.standard_normal((50, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    computed = []
+    monkeypatch.setattr(vectors, "cosines", lambda a, b: computed.append(len(a)) or (a * b).sum(1))
+    i, j = vectors.near_pairs(x[:200], x[200:], 0.98)
+    assert list(zip(i.tolist(), j.tolist(), strict=True)) == [(k, k) for k in range(50)]
+    assert 50 <= sum(computed) < 100
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(8)
     items = [words(rng, 30, 5000) for _ in range(20)]
