@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ from ledgertrace.llm.words import bare_spans, mixed, span_hashes
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Benchmark items that are looked up in one pass over the documents; this bounds what tasks get sent.
+# Benchmark items that are looked up in one pass over the documents, and the characters they have together unless
+# a single item has more; this bounds what tasks get sent.
 BLOCK_ITEMS = 20_000
+BLOCK_CHARACTERS = 10_000_000
 # Passages are aligned together up to this many words, which bounds the memory of a task.
 ALIGNED_WORDS = 2_000_000
 LEAKS_SCHEMA = "doc_id long, item_id long, score double, start long, end long"
@@ -142,8 +143,16 @@ def leaks_in(texts: pa.Array, items: Items, least_score: float) -> tuple[np.ndar
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The benchmark in blocks of bounded size."""
     rows = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator()
-    while block := list(islice(rows, BLOCK_ITEMS)):
-        yield indexed(np.array([-1 if r["item_id"] is None else r["item_id"] for r in block]), pa.array([r["text"] for r in block]))
+    ids, texts, size = [], [], 0
+    for row in rows:
+        if texts and (len(texts) == BLOCK_ITEMS or size + len(row["text"]) > BLOCK_CHARACTERS):
+            yield indexed(np.array(ids), pa.array(texts))
+            ids, texts, size = [], [], 0
+        ids.append(-1 if row["item_id"] is None else row["item_id"])
+        texts.append(row["text"])
+        size += len(row["text"])
+    if texts:
+        yield indexed(np.array(ids), pa.array(texts))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgertrace.llm import near_duplicates, passages, vectors
+from ledgertrace.llm import decontamination, near_duplicates, passages, vectors
 from ledgertrace.llm.chat import format_conversations, parsed_turns, trained_text
 from ledgertrace.llm.decontamination import find_leaks, without_leaks
 from ledgertrace.llm.language import UNKNOWN, identify_language, train_language
@@ -229,6 +229,15 @@ def test_leaks_are_found_without_their_rarest_words(spark):
     assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {0, 1}
 
 
+def test_long_benchmark_items_are_looked_up_in_several_blocks(spark, monkeypatch):
+    rng = random.Random(13)
+    items = [words(rng, n, 5000) for n in (30, 400, 30, 30, 200, 30)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string").coalesce(1)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 600)
+    assert [b.ids.tolist() for b in decontamination._blocks(benchmark)] == [[0], [1], [2, 3], [4], [5]]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, items), benchmark).collect()} == {(i, i) for i in range(6)}
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     rng = random.Random(9)
     # Made-up insults stand for toxic words.
