@@ -15,12 +15,14 @@ from ledgertrace.llm.language import identify_language, train_language
 from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.passages import remove_repeated_passages
+from ledgertrace.llm.permutation_search import nearest_vectors
 from ledgertrace.llm.sampling import held_out
 from ledgertrace.llm.token_counts import count_tokens
 from ledgertrace.llm.token_files import token_index, write_token_files
 from ledgertrace.llm.toxicity import score_toxicity, train_toxicity
+from ledgertrace.llm.vector_codes import codebooks_digest, encode_vectors
 from ledgertrace.llm.vectors import near_vector_groups
-from ledgertrace.session import work_dir
+from ledgertrace.session import materialize, work_dir
 
 
 def tokenizer(name: str) -> str:
@@ -87,3 +89,17 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold benchmark items, exact or edited, with the passage."""
     return find_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of one in 20 embeddings."""
+    return nearest_vectors(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of four bytes for each embedding, and how far it is from the embedding, also in total by label."""
+    codes, books = encode_vectors(table(spark, tables, "embeddings"))
+    by_label = materialize(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    together = codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return together.select("vec_id", code.alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
