@@ -27,10 +27,10 @@ def _empty_legs() -> Column:
 def replay_dedup(txs: DataFrame) -> DataFrame:
     """One row per transaction hash: the version at the highest height.
 
-    Rows sharing a hash and that height are exact replays, so any one of
-    them is kept (see ``_version_rank`` for the rare case where they are
-    not).  A later re-org version replaces the earlier one.  All columns of
-    ``txs`` pass through unchanged.
+    Rows sharing a hash and that height are mostly exact replays, so any one
+    of them is kept; ``_version_rank`` decides between those that differ.  A
+    later re-org version replaces the earlier one.  All columns of ``txs``
+    pass through unchanged.
 
     Only the hashes are shuffled to find the repeated ones, which are a small
     share of the ledger.  They are stored, so Spark knows their size and
@@ -54,10 +54,11 @@ def _pick_versions(txs: DataFrame) -> DataFrame:
 def _version_rank(txs: DataFrame) -> Column:
     """Order of preference among rows sharing a hash.
 
-    The highest height wins.  Rows at the same height should be exact
-    copies; should they differ, the most complete one wins (more leg arrays
-    present, then more legs), then the later time, so the choice never
-    depends on file order; a hash of the row settles what is left.
+    The highest height wins, then the most complete row (more leg arrays
+    present, then more legs), then the later time, then the greater inputs
+    and the greater outputs.  Legs are compared one by one, by address in
+    code-point order and then by value, NULL lowest.  The choice never
+    depends on file order.
     """
     present = [F.col(c).isNotNull().cast("int") for c in LEG_ARRAYS if c in txs.columns]
     legs = [F.coalesce(F.size(c), F.lit(0)) for c in LEG_ARRAYS if c in txs.columns]
@@ -67,7 +68,7 @@ def _version_rank(txs: DataFrame) -> Column:
         parts.append(sum(legs[1:], legs[0]).alias("legs"))
     if "timestamp" in txs.columns:
         parts.append(F.col("timestamp").alias("time"))
-    parts.append(F.xxhash64(*txs.columns).alias("row"))
+    parts += [F.col(c) for c in LEG_ARRAYS if c in txs.columns]
     return F.struct(*parts)
 
 

@@ -29,14 +29,20 @@ pay AS (
     SELECT l.address, lower(hex(l.tx_hash)) AS tx_hash, l."timestamp", l.value AS value_satoshi, m.family
     FROM legs l JOIN members m ON l.address = m.address)"""
 
-DEDUP_CTE = """dedup AS (
+def _comparable_sql(side: str) -> str:
+    """Legs that sort by address and then value, NULL lowest."""
+    known = "{'has_address': l.address IS NOT NULL, 'address': coalesce(l.address, ''), 'has_value': l.value IS NOT NULL, 'value': coalesce(l.value, 0)}"
+    return f"list_transform({side}, lambda l: {known}) DESC NULLS LAST"
+
+
+DEDUP_CTE = f"""dedup AS (
     SELECT tx_hash, height, "timestamp", inputs, outputs FROM (
         SELECT *, row_number() OVER (
             PARTITION BY tx_hash
             ORDER BY height DESC,
                      CAST(inputs IS NOT NULL AS INTEGER) + CAST(outputs IS NOT NULL AS INTEGER) DESC,
                      coalesce(len(inputs), 0) + coalesce(len(outputs), 0) DESC,
-                     "timestamp" DESC) AS rn
+                     "timestamp" DESC, {_comparable_sql("inputs")}, {_comparable_sql("outputs")}) AS rn
         FROM ledger_txs)
     WHERE rn = 1)"""
 

@@ -6,7 +6,7 @@ import pytest
 from table_folders import tables_dir
 from oracle import assert_matches_sql
 
-from ledgertrace.plans import analytics, graphs, investigation, reports
+from ledgertrace.plans import analytics, graphs, investigation, reports, tracing
 
 CASES = {
     "expand_watchlist": (reports.expand_watchlist, reports.EXPAND_WATCHLIST_SQL),
@@ -79,6 +79,7 @@ CASES = {
     "tag_history": (investigation.tag_history, investigation.TAG_HISTORY_SQL),
     "family_income_usd": (investigation.family_income_usd, investigation.FAMILY_INCOME_USD_SQL),
     "ledger_store_build": (investigation.ledger_store_build, investigation.LEDGER_STORE_BUILD_SQL),
+    "spend_receipt_matching": (tracing.spend_receipt_matching, tracing.SPEND_RECEIPT_MATCHING_SQL),
     "money_trail_hops": (graphs.money_trail_hops, graphs.MONEY_TRAIL_HOPS_SQL),
     "collector_family_reach": (graphs.collector_family_reach, graphs.COLLECTOR_FAMILY_REACH_SQL),
     "cluster_trail_hops": (graphs.cluster_trail_hops, graphs.CLUSTER_TRAIL_HOPS_SQL),
