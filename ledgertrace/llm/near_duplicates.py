@@ -97,6 +97,37 @@ def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFra
     return materialize(with_both(likely, sets).where(_alike(F.size("a_set"), F.size("b_set"), shared)).select("a", "b"))
 
 
+def _sharing_rare_shingles(docs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of ``docs`` (doc_id, component, hashes, parity) that may be similar, of different components.
+
+    With shingles ordered from the rarest on, similar sets of n and m >= n elements share one of the first
+    n - 6n/7 + 1 of the smaller and the first m - 3m/4 + 1 of the larger.  So neither the text of a template
+    nor what edited copies have in common brings documents together that differ enough in the rest.  In each
+    list of a shingle, members of the largest component only meet those of others.
+    """
+    docs = materialize(docs.withColumn("n", F.size("hashes")))
+    shingle = docs.select("doc_id", "n", F.explode("hashes").alias("hash"))
+    common = shingle.groupBy("hash").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    ranked = shingle.join(common, "hash").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "hash"))).alias("shared"))
+    # Shingles that no other document has come first and are left out here.
+    alone = F.col("n") - F.size("shared")
+    n = F.col("n")
+    as_larger = n - F.ceil(n * SIMILAR / 100) + 1 - alone
+    as_smaller = n - F.ceil(n * 2 * SIMILAR / (100 + SIMILAR)) + 1 - alone
+    rare = ranked.where(as_larger > 0).select("doc_id", as_smaller.alias("few"), F.posexplode(F.slice("shared", F.lit(1), as_larger.cast("int"))).alias("place", "key"))
+    keys = materialize(rare.select("doc_id", F.col("key.hash").alias("hash"), (F.col("place") < F.col("few")).alias("early")).join(docs.select("doc_id", "component", "n"), "doc_id"))
+
+    sizes = keys.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("hash")
+    mixed_lists = materialize(sizes.agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("hash", "largest"))
+    members = materialize(keys.join(mixed_lists, "hash").join(docs.select("doc_id", "parity"), "doc_id"))
+    others = members.where("component != largest").select(
+        "hash", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("early").alias("other_early"), F.col("parity").alias("other_parity")
+    )
+    met = members.join(others, "hash").where("component != other and (component = largest or doc_id < x)")
+    met = met.where("if(n < m, early, if(n > m, other_early, early and other_early))").where(F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILAR)
+    return met.where(_parity_allows("parity", "other_parity", "n", "m")).select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are linked by near copies.
 
@@ -109,8 +140,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links) and kept (whether that is its own).  Rows that share a doc_id are grouped by their own texts.
 
     Documents with equal sets are represented by one.  Of each list, members are first compared with its
-    smallest; only pairs that this leaves in different groups are compared after that, so a large group
-    of copies costs a comparison per copy.  Lists of hashes that many documents share are only used for
+    smallest; only documents that this leaves in different groups are compared after that, if they also
+    share rare shingles of their whole sets, so a large group of copies costs a comparison per copy.  Lists of hashes that many documents share are only used for
     documents that have too few rarer ones, as no similar pair shares only common hashes.  A parity sketch
     keeps pairs that can't be similar from leaving the join.
     """
@@ -135,14 +166,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _verified(stars.select("a", "b").distinct(), first, sets)
     groups = materialize(links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("component")))
 
-    # Pairs that share a list but no group yet; members of a list's largest group needn't meet each other.
-    placed = materialize(keys.select("hash", "doc_id", "n").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = placed.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("hash")
-    mixed_lists = materialize(sizes.agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("hash", "largest"))
-    members = materialize(placed.join(mixed_lists, "hash").join(first.select("doc_id", "parity"), "doc_id"))
-    others = members.where("component != largest").select("hash", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("parity").alias("other_parity"))
-    met = members.join(others, "hash").where("component != other").where("component = largest or doc_id < x").where(fits).where(_parity_allows("parity", "other_parity", "n", "m"))
-    met = met.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
+    # Documents that share a list but no group yet meet again where they share rare shingles.
+    placed = materialize(keys.select("hash", "doc_id").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    apart = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hash")
+    open_docs = materialize(placed.join(apart, "hash", "left_semi").select("doc_id", "component").distinct())
+    met = _sharing_rare_shingles(sets.join(open_docs, "doc_id").join(first.select("doc_id", "parity"), "doc_id"))
+    met = met.join(stars.select("a", "b"), ["a", "b"], "left_anti")
     more = _verified(materialize(met), first, sets)
     groups = materialize(connected_components(links.unionByName(more)))
 

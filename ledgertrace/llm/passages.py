@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped, ragged, text_buffers
 from ledgertrace.llm.repeats import repeated_starts
-from ledgertrace.llm.words import span_hashes
+from ledgertrace.llm.words import HASHED_BYTES, span_hashes
 from ledgertrace.session import materialize
 
 ANCHOR = 32
 # Different runs of one anchor that a single task compares; those of more common anchors are parted first.
 BLOCK_RUNS = 1000
 # Bytes that are compared at a time.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -107,10 +107,14 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 raw, at = text_buffers(batch["text"].slice(first, last - first))
-                text, *rest = anchored_runs(raw, at, length)
-                yield pa.record_batch([batch["key"].slice(first, last - first).take(pa.array(text)), *map(pa.array, rest)], names=["key", "start", "length", "anchor", "content", "depth"])
+                keys = batch["key"].slice(first, last - first)
+                # A text longer than that is alone; each part of it holds the strings that start there, whole.
+                for begin in range(0, max(1, len(raw)), HASHED_BYTES) if len(at) == 2 else (0,):
+                    part = raw[begin : begin + HASHED_BYTES + length - 1] if len(at) == 2 else raw
+                    text, start, *rest = anchored_runs(part, np.minimum(at, len(part)), length)
+                    yield pa.record_batch([keys.take(pa.array(text)), pa.array(start + begin), *map(pa.array, rest)], names=["key", "start", "length", "anchor", "content", "depth"])
 
     found = materialize(docs.select("key", "text").mapInArrow(runs, "key long, start long, length long, anchor long, content long, depth long"))
     shared = materialize(_common(found, "anchor").drop("runs"))
@@ -120,8 +124,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     # One of each content stands for its copies.
     different = materialize(_common(contents, "anchor").select("anchor", "runs", "one.*"))
     places = different.groupBy("key").agg(F.collect_list(F.struct("anchor", "runs", "start", "length", "depth")).alias("places"))
-    pieces = docs.join(places, "key").select("key", F.col("text").cast("binary").alias("raw"), F.explode("places").alias("p"))
-    pieces = materialize(pieces.select("key", "p.*", F.expr("substring(raw, cast(p.start + 1 as int), cast(p.length as int))").alias("piece")))
+    # The piece is cut out before places become rows, which would copy the text to each.
+    piece = "substring(cast(text as binary), cast(p.start + 1 as int), cast(p.length as int))"
+    place = f"transform(places, p -> struct(p.anchor, p.runs, p.start, p.length, p.depth, {piece} as piece))"
+    pieces = materialize(docs.join(places, "key").select("key", F.inline(F.expr(place))))
     compared = _by_group(pieces.where(F.col("runs") <= BLOCK_RUNS), "anchor", length)
 
     # Of an anchor with very many contents, strings are told apart 16 at a time by the bytes that all 16 have,
@@ -176,12 +182,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
             kept, removed = [], []
             for text, found in zip(batch["text"].cast(pa.binary()), batch["spans"], strict=True):
                 text = text.as_py()
-                gone = np.zeros(len(text) + 2, np.int64)
+                gone = np.zeros(len(text) + 2, np.int32)
                 if found.is_valid:
                     spans = found.values
                     np.add.at(gone, spans.field("start").to_numpy() + 1, 1)
                     np.add.at(gone, spans.field("start").to_numpy() + spans.field("length").to_numpy() + 1, -1)
-                covered = np.cumsum(gone) > 0
+                covered = np.cumsum(gone, out=gone) > 0
                 edges = np.flatnonzero(covered[1:] != covered[:-1])
                 removed.append([{"start": int(a), "length": int(b - a)} for a, b in zip(edges[::2], edges[1::2], strict=True)])
                 kept.append(np.frombuffer(text, np.uint8)[~covered[1:-1]].tobytes())

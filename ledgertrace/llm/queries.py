@@ -16,10 +16,10 @@ from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.passages import remove_repeated_passages
 from ledgertrace.llm.permutation_search import nearest_vectors
-from ledgertrace.llm.sampling import held_out
+from ledgertrace.llm.sampling import held_out, sampled_texts
 from ledgertrace.llm.token_counts import count_tokens
 from ledgertrace.llm.token_files import token_index, write_token_files
-from ledgertrace.llm.toxicity import score_toxicity, train_toxicity
+from ledgertrace.llm.toxicity import MOST_PER_CLASS, score_toxicity, train_toxicity
 from ledgertrace.llm.vector_codes import codebooks_digest, encode_vectors
 from ledgertrace.llm.vectors import near_vector_groups
 from ledgertrace.session import materialize, work_dir
@@ -43,8 +43,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is toxic, and its worst sentence."""
     docs = table(spark, tables, "documents")
-    labels = table(spark, tables, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = train_toxicity(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    model = train_toxicity(sampled_texts(docs, table(spark, tables, "labels"), "toxic", MOST_PER_CLASS))
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "worst_start", "worst_end", "worst_score"
     )

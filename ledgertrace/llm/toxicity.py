@@ -79,7 +79,11 @@ def _fit(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, labels: np.
     return theta[:count], float(theta[-2]), float(np.exp(min(theta[-1], -1e-3)))
 
 
-def train_toxicity(labelled: DataFrame, most_per_class: int = 4000, vocabulary: int = 2000, steps: int = 300) -> ToxicityModel:
+# Documents of each class that a model learns from at the most, about.
+MOST_PER_CLASS = 4000
+
+
+def train_toxicity(labelled: DataFrame, most_per_class: int = MOST_PER_CLASS, vocabulary: int = 2000, steps: int = 300) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, text, toxic 0 or 1); rows with a null toxic are left out.
 
     At most about ``most_per_class`` documents of each class are used.  Executors count in how many

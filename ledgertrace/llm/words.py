@@ -83,6 +83,21 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mixed((total[ends] - total[starts]) * inverse[starts] + lengths * np.uint64(0x9E3779B97F4A7C15))
 
 
+# Bytes that are hashed at once, which bounds the memory of a task: each takes about 40 more bytes meanwhile.
+HASHED_BYTES = 500_000
+
+
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of ascending words, A-Z in lower case, a bounded part of the text at a time."""
+    out, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        after = max(first + 1, int(np.searchsorted(ends, starts[first] + HASHED_BYTES, "right")))
+        begin = starts[first]
+        out[first:after] = span_hashes(raw[begin : ends[after - 1]], starts[first:after] - begin, ends[first:after] - begin, fold_case=True)
+        first = after
+    return out
+
+
 def shingles(texts, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size``-word shingles of each text, in order, and the bounds of each text's.
 
@@ -91,7 +106,7 @@ def shingles(texts, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """
     raw, at = text_buffers(texts)
     starts, ends = word_spans(raw, at)
-    words = span_hashes(raw, starts, ends, fold_case=True)
+    words = word_hashes(raw, starts, ends)
     first = np.searchsorted(starts, at)
     count = np.diff(first)
     short = np.flatnonzero((count > 0) & (count < size))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgertrace.llm import decontamination, near_duplicates, passages, vectors
 from ledgertrace.llm.chat import format_conversations, parsed_turns, trained_text
@@ -16,6 +17,7 @@ from ledgertrace.llm.decontamination import find_leaks, without_leaks
 from ledgertrace.llm.language import UNKNOWN, identify_language, train_language
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.repeats import repeated_starts
+from ledgertrace.llm.sampling import held_out, sampled_texts
 from ledgertrace.llm.token_counts import WORD_START, UnigramCounter, count_tokens
 from ledgertrace.llm.token_files import read_token_files, token_index, write_token_files
 from ledgertrace.llm.toxicity import score_toxicity, train_toxicity, without_toxic
@@ -124,7 +126,7 @@ def plain_groups(texts):
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()))
+        sets.append({hash(tuple(w[i : i + 5])) for i in range(len(w) - 4)} or ({hash(tuple(w))} if w else set()))
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -278,3 +280,39 @@ def test_empty_tables_and_lone_texts(spark, scratch):
         assert token_index(spark, f"{scratch}/{len(texts)}{texts == [None]}").count() == len(texts)
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_pages_of_one_template_and_edited_copies_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(14)
+    template, base = words(rng, 900).split(), words(rng, 400).split()
+    pages = [" ".join([*template, *words(rng, 600, 10**6).split()]) for _ in range(300)]
+    # Made-up copies of which most are just too different from each other.
+    copies = [" ".join(w if rng.random() > 0.03 else f"edit{rng.randrange(10**9)}" for w in base) for _ in range(300)]
+    verified = []
+    real = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or real(pairs, *rest))
+    texts = [*pages, *copies]
+    got = {r[0]: tuple(r[1:]) for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == plain_groups(texts)
+    assert sum(verified) < 10 * len(texts)
+
+
+def test_very_long_texts_are_worked_on_in_parts(spark):
+    rng = random.Random(15)
+    passage = words(rng, 100, 10**6)
+    long = f"{words(rng, 300_000, 10**9)} {passage} {words(rng, 300_000, 10**9)}"
+    docs = documents(spark, [long, f"{passage} end", long.replace(passage, "")])
+    cut = {r.doc_id: (r.n_bytes, sum(s.length for s in r.removed)) for r in passages.remove_repeated_passages(docs, 200).collect()}
+    assert cut[0] == (len(long), len(long)) or cut[0][1] >= len(long) - 2 - len(passage)
+    assert cut[1][1] >= len(passage)
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {0: 0, 1: 1, 2: 0}
+
+
+def test_held_out_labels_are_never_learned(spark):
+    docs = documents(spark, [f"text {i}" for i in range(200)])
+    labels = docs.select("doc_id", (docs.doc_id % 2).cast("int").alias("toxic"), F.lit(None).alias("text"))
+    changed = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    learned = [{tuple(r) for r in sampled_texts(docs, l, "toxic", 30).collect()} for l in (labels, changed, changed.union(changed))]
+    assert learned[0] == learned[1] == learned[2] and 20 < len(learned[0]) < 100
+    assert sampled_texts(docs, labels.limit(0), "toxic", 30).count() == 0
