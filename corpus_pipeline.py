@@ -14,14 +14,15 @@ from ledgertrace.llm.near_duplicates import near_duplicate_groups
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.passages import remove_repeated_passages
 from ledgertrace.llm.queries import table, tokenizer
-from ledgertrace.llm.toxicity import train_toxicity, without_toxic
+from ledgertrace.llm.sampling import sampled_texts
+from ledgertrace.llm.toxicity import MOST_PER_CLASS, train_toxicity, without_toxic
 from ledgertrace.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that aren't toxic, by a model of the labelled ones."""
-    labels = table(spark, tables, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return without_toxic(docs, train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = table(spark, tables, "labels")
+    return without_toxic(docs, train_toxicity(sampled_texts(docs, labels, "toxic", MOST_PER_CLASS)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
