@@ -313,6 +313,7 @@ def test_held_out_labels_are_never_learned(spark):
     docs = documents(spark, [f"text {i}" for i in range(200)])
     labels = docs.select("doc_id", (docs.doc_id % 2).cast("int").alias("toxic"), F.lit(None).alias("text"))
     changed = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    learned = [{tuple(r) for r in sampled_texts(docs, l, "toxic", 30).collect()} for l in (labels, changed, changed.union(changed))]
-    assert learned[0] == learned[1] == learned[2] and 20 < len(learned[0]) < 100
+    learned = [sorted(tuple(r) for r in sampled_texts(docs, l, "toxic", 30).collect()) for l in (labels, changed)]
+    assert learned[0] == learned[1] and 20 < len(learned[0]) < 100
+    assert sampled_texts(docs, labels.union(labels), "toxic", 500).count() == labels.where(~held_out()).count()
     assert sampled_texts(docs, labels.limit(0), "toxic", 30).count() == 0
