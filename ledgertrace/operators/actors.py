@@ -29,14 +29,22 @@ def _actor_names(tags: pd.Series) -> pd.Series:
     return tags.map({tag: actor_name(tag) for tag in tags.unique()})
 
 
+def tagged_actors(tags: DataFrame) -> DataFrame:
+    """Distinct (address, tag, actor) of ``tags`` that name an actor, stored.
+
+    Spark has no function for Unicode normalization, so names are made in Python, from distinct tags
+    of an address.
+    """
+    pairs = tags.where(F.col("tag").isNotNull()).select("address", "tag").distinct()
+    return materialize(pairs.withColumn("actor", _actor_names("tag")).where(F.col("actor") != ""))
+
+
 def actor_directory(tags: DataFrame, address_clusters: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row per actor named by (already filtered) ``tags``, with its spellings, clusters and money.
 
-    Spark has no function for Unicode normalization, so names are made in Python, from distinct
-    (address, tag) pairs.  A cluster tagged with several actors counts for each of them.
+    A cluster tagged with several actors counts for each of them.
     """
-    pairs = tags.where(F.col("tag").isNotNull()).select("address", "tag").distinct()
-    named = materialize(pairs.withColumn("actor", _actor_names("tag")).where(F.col("actor") != ""))
+    named = tagged_actors(tags)
     names = named.groupBy("actor").agg(F.count_distinct("tag").alias("spellings"), F.count_distinct("address").alias("addresses"))
     located = lookup_clusters(named.select("actor", "address").distinct(), "address", address_clusters, "cluster", how="inner")
     owned = materialize(located.select("actor", "cluster").distinct())

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertrace.operators.actors import tagged_actors
+from ledgertrace.operators.attribution import trusted_tags
+from ledgertrace.operators.change import change_clusters
 from ledgertrace.operators.ledger import replay_dedup
 from ledgertrace.operators.matching import match_spends
 from ledgertrace.plans.analytics import DEDUP_CTE
@@ -46,3 +49,9 @@ FROM matched"""
 def spend_receipt_matching(spark: SparkSession, root: str) -> DataFrame:
     """Which received money each spend of an address used up, oldest first."""
     return match_spends(replay_dedup(Ledger(spark, root).txs))
+
+
+def change_output_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Ownership clusters widened by change outputs, without joining two known actors."""
+    lg = Ledger(spark, root)
+    return change_clusters(replay_dedup(lg.txs), tagged_actors(trusted_tags(lg.tags)).select("address", "actor"))

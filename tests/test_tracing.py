@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 import pytest
 
 from ledgertrace.operators import matching
+from ledgertrace.operators.change import change_addresses, change_clusters
 from ledgertrace.operators.ledger import replay_dedup
 from ledgertrace.operators.matching import match_spends
 
@@ -81,3 +82,54 @@ def test_spends_are_matched_as_by_a_queue(spark, span, heights, monkeypatch):
     decoded = lambda h: h and bytes.fromhex(h).decode()
     got = [(r[0], decoded(r[1]), r[2], decoded(r[3]), r[4], r[5]) for r in match_spends(ledger(spark, rows)).collect()]
     assert len(got) == len(set(got)) and set(got) == queued(rows)
+
+
+def joined_one_by_one(rows, actors):
+    """Clusters of addresses, with the joins by change made in order."""
+    sides = {name: tuple({a for a, _ in legs or [] if a is not None} for legs in (inputs, outputs)) for name, _, inputs, outputs in rows}
+    heights = {name: height for name, height, _, _ in rows}
+    cluster = {a: {a} for both in sides.values() for side in both for a in side}
+
+    def join(a, b):
+        if cluster[a] is not cluster[b]:
+            cluster[a] |= cluster[b]
+            for member in cluster[b]:
+                cluster[member] = cluster[a]
+
+    for payers, _ in sides.values():
+        for a in payers:
+            join(min(payers), a)
+    before = {a: min(c) for a, c in cluster.items()}
+    changes = {}
+    for name in sorted(heights, key=lambda n: (heights[n], n)):
+        payers, payees = sides[name]
+        earlier = set().union(*(a | b for n, (a, b) in sides.items() if n != name and heights[n] <= heights[name]))
+        if payers and len(payees) > 1 and not payers & payees and len(payees - earlier) == 1:
+            (changes[name],) = payees - earlier
+            a, b = cluster[min(payers)], cluster[changes[name]]
+            held = [{actor for x in c for actor in actors.get(x, ())} for c in (a, b)]
+            if not (held[0] and held[1] and len(held[0] | held[1]) > 1):
+                join(min(payers), changes[name])
+    return changes, {(a, before[a], min(c), len(c)) for a, c in cluster.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_change_joins_clusters_as_one_by_one(spark, seed):
+    rng = random.Random(seed)
+    rows, known = [], ["a0"]
+    for i in range(300):
+        payees = [rng.choice(known) for _ in range(rng.randrange(3))]
+        if rng.random() < 0.8:
+            known.append(f"a{len(known)}")
+            payees.append(known[-1])
+        payers = rng.sample(known[-60:], min(len(known[-60:]), rng.choice([0, 1, 1, 1, 1, 2])))
+        rows.append((f"t{rng.randrange(10**6):06}", i // 3, [(a, 1) for a in [*payers, None]], [(a, 1) for a in payees] or None))
+    actors = {a: {rng.choice("XYZ") for _ in range(rng.choice([1, 1, 1, 2]))} for a in rng.sample(known, 25)}
+    changes, expected = joined_one_by_one(rows, actors)
+    txs = ledger(spark, rows)
+    assert {bytes(r.tx_hash).decode(): r.change for r in change_addresses(txs).collect()} == changes and len(changes) > 50
+    tagged = spark.createDataFrame([(a, x) for a, names in actors.items() for x in names], "address string, actor string")
+    got = {tuple(r) for r in change_clusters(txs, tagged).collect()}
+    assert got == expected
+    assert {r[2] for r in got} < {r[1] for r in got}
+    assert len({tuple(r) for r in change_clusters(txs, tagged.limit(0)).collect()}) == len(expected)
