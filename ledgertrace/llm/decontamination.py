@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped, ragged, text_buffers
-from ledgertrace.llm.words import bare_spans, mixed, span_hashes
+from ledgertrace.llm.words import HASHED_BYTES, bare_spans, mixed, span_hashes
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -171,7 +171,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, last in grouped(batch["text"]):
+                for first, last in grouped(batch["text"], HASHED_BYTES):
                     text, item, score, start, end = leaks_in(batch["text"].slice(first, last - first), items, least_score)
                     ids = batch["doc_id"].slice(first, last - first).cast(pa.int64()).take(pa.array(text))
                     yield pa.record_batch([ids, *map(pa.array, (items.ids[item], score, start, end))], names=["doc_id", "item_id", "score", "start", "end"])
@@ -187,7 +187,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, last in grouped(batch["text"]):
+                for first, last in grouped(batch["text"], HASHED_BYTES):
                     part = batch.slice(first, last - first)
                     free = np.ones(len(part), bool)
                     free[leaks_in(part["text"], items, least_score)[0]] = False

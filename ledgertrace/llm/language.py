@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped, text_buffers
 from ledgertrace.llm.sampling import sample_per_class
-from ledgertrace.llm.words import mixed
+from ledgertrace.llm.words import HASHED_BYTES, mixed
 
 # Families of closely related written languages; any other language is a family of its own.
 FAMILIES = {
@@ -127,7 +127,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 texts = batch["text"].slice(first, last - first)
                 for start in range(0, len(texts), 1000):
                     part = texts.slice(start, 1000)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped
-from ledgertrace.llm.words import mixed, shingles
+from ledgertrace.llm.words import HASHED_BYTES, mixed, shingles
 from ledgertrace.operators.components import connected_components
 from ledgertrace.session import materialize
 
@@ -50,7 +50,7 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 found, bounds = shingles(batch["text"].slice(first, last - first), SHINGLE_WORDS)
                 sets = [np.unique(found[a:b].view(np.int64)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 kept = sets if whole else [s[:SKETCH] for s in sets]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgertrace.llm.encoding import grouped, text_buffers
 from ledgertrace.llm.sampling import sample_per_class
-from ledgertrace.llm.words import bare_spans, span_hashes
+from ledgertrace.llm.words import HASHED_BYTES, bare_spans, span_hashes
 
 # A word is described by itself and by its first 4, 5 and 6 bytes, which inflected forms share.
 PREFIXES = (4, 5, 6)
@@ -100,7 +100,7 @@ def train_toxicity(labelled: DataFrame, most_per_class: int = MOST_PER_CLASS, vo
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 features, doc, *_ = _described(batch["text"].slice(first, last - first))
                 pairs = np.stack([np.repeat(doc, features.shape[1]).astype(np.uint64), features.ravel()], 1)
                 pairs = np.unique(pairs[pairs[:, 1] > 0], axis=0)
@@ -121,7 +121,7 @@ def train_toxicity(labelled: DataFrame, most_per_class: int = MOST_PER_CLASS, vo
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 found, doc, sentence, *_ = _described(batch["text"].slice(first, last - first))
                 index = _known(features, found)
                 word, kind = np.nonzero(index >= 0)
@@ -166,7 +166,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 scores, worst = toxicity_of(batch["text"].slice(first, last - first), model)
                 start, end, of_sentence = (pa.array(w, from_pandas=True) for w in worst)
                 yield pa.record_batch(
@@ -182,7 +182,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in grouped(batch["text"]):
+            for first, last in grouped(batch["text"], HASHED_BYTES):
                 part = batch.slice(first, last - first)
                 yield part.filter(pa.array(toxicity_of(part["text"], model)[0] < threshold))
 
