@@ -78,7 +78,7 @@ QUERIES: dict[str, Query] = {
         "ransom_destinations",
         "ledger_store_build",
     )},
-    **{name: getattr(tracing, name) for name in ("spend_receipt_matching", "change_output_clustering")},
+    **{name: getattr(tracing, name) for name in ("spend_receipt_matching", "change_output_clustering", "peeling_chains")},
     **{name: getattr(models, name) for name in ("cluster_category_classifier", "family_address_classifier")},
     **{name: getattr(streams, name) for name in (
         "payment_alert_stream",

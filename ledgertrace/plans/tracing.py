@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertrace.operators import peeling
 from ledgertrace.operators.actors import tagged_actors
 from ledgertrace.operators.attribution import trusted_tags
 from ledgertrace.operators.change import change_clusters
 from ledgertrace.operators.ledger import replay_dedup
 from ledgertrace.operators.matching import match_spends
 from ledgertrace.plans.analytics import DEDUP_CTE
+from ledgertrace.plans.extraction import Extraction
+from ledgertrace.plans.reports import MEMBERS_CTE, legs_cte
 from ledgertrace.sources.ledger import Ledger
 
 SPEND_RECEIPT_MATCHING_SQL = f"""WITH {DEDUP_CTE},
@@ -55,3 +58,37 @@ def change_output_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Ownership clusters widened by change outputs, without joining two known actors."""
     lg = Ledger(spark, root)
     return change_clusters(replay_dedup(lg.txs), tagged_actors(trusted_tags(lg.tags)).select("address", "actor"))
+
+
+PEELING_CHAINS_SQL = f"""WITH RECURSIVE {DEDUP_CTE},
+{MEMBERS_CTE},
+{legs_cte('outputs', 'outs', 'dedup')},
+{legs_cte('inputs', 'ins', 'dedup')},
+payers AS (
+    SELECT tx_hash, min(address) AS payer FROM ins GROUP BY tx_hash
+    HAVING count(address) = count(*) AND count(DISTINCT address) = 1),
+payees AS (
+    SELECT tx_hash, any_value(height) AS height, arg_max(address, value) AS rest, max(value) AS remainder, min(value) AS peeled
+    FROM outs GROUP BY tx_hash HAVING count(*) = 2 AND count(address) = 2 AND count(value) = 2 AND min(value) > 0 AND min(value) < max(value)),
+steps AS (SELECT * FROM payers JOIN payees USING (tx_hash)),
+fresh AS (
+    SELECT address FROM outs GROUP BY address HAVING count(*) = 1
+    INTERSECT SELECT address FROM ins GROUP BY address HAVING count(DISTINCT tx_hash) = 1),
+links AS (
+    SELECT a.tx_hash AS before, b.tx_hash AS node FROM steps a JOIN steps b ON b.payer = a.rest AND b.height >= a.height
+    WHERE a.rest IN (SELECT address FROM fresh)),
+walk(first, node, place) AS (
+    SELECT before, before, 0 FROM links WHERE before NOT IN (SELECT node FROM links)
+    UNION ALL
+    SELECT w.first, l.node, w.place + 1 FROM walk w JOIN links l ON l.before = w.node)
+SELECT lower(hex(w.first)) AS first_tx, lower(hex(arg_max(s.tx_hash, w.place))) AS last_tx, count(*) AS steps,
+       CAST(sum(s.peeled) AS BIGINT) AS peeled, arg_max(s.remainder, w.place) AS remainder,
+       coalesce((SELECT string_agg(DISTINCT m.family, '|' ORDER BY m.family) FROM walk v JOIN steps p ON p.tx_hash = v.node
+                 JOIN members m ON m.address = p.payer WHERE v.first = w.first), '') AS families
+FROM walk w JOIN steps s ON s.tx_hash = w.node GROUP BY w.first"""
+
+
+def peeling_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of transactions that each pay out a small part and pass the rest on to a fresh address."""
+    ex = Extraction.open(spark, root)
+    return peeling.peeling_chains(replay_dedup(ex.ledger.txs), ex.members)

@@ -80,6 +80,7 @@ CASES = {
     "family_income_usd": (investigation.family_income_usd, investigation.FAMILY_INCOME_USD_SQL),
     "ledger_store_build": (investigation.ledger_store_build, investigation.LEDGER_STORE_BUILD_SQL),
     "spend_receipt_matching": (tracing.spend_receipt_matching, tracing.SPEND_RECEIPT_MATCHING_SQL),
+    "peeling_chains": (tracing.peeling_chains, tracing.PEELING_CHAINS_SQL),
     "money_trail_hops": (graphs.money_trail_hops, graphs.MONEY_TRAIL_HOPS_SQL),
     "collector_family_reach": (graphs.collector_family_reach, graphs.COLLECTOR_FAMILY_REACH_SQL),
     "cluster_trail_hops": (graphs.cluster_trail_hops, graphs.CLUSTER_TRAIL_HOPS_SQL),

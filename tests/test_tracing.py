@@ -11,6 +11,7 @@ from ledgertrace.operators import matching
 from ledgertrace.operators.change import change_addresses, change_clusters
 from ledgertrace.operators.ledger import replay_dedup
 from ledgertrace.operators.matching import match_spends
+from ledgertrace.operators.peeling import peeling_chains
 
 LEGS = "array<struct<address:string,value:bigint>>"
 TXS = f"tx_hash binary, height int, timestamp int, inputs {LEGS}, outputs {LEGS}"
@@ -133,3 +134,19 @@ def test_change_joins_clusters_as_one_by_one(spark, seed):
     assert got == expected
     assert {r[2] for r in got} < {r[1] for r in got}
     assert len({tuple(r) for r in change_clusters(txs, tagged.limit(0)).collect()}) == len(expected)
+
+
+def test_peeling_chains_are_followed_to_their_ends(spark):
+    def step(name, height, payer, rest, value):
+        return (name, height, [(payer, value + 1)] * 2, [(f"out-{name}", 1), (rest, value)])
+
+    rows = [step(f"a{i:03}", 5 + i // 4, f"x{i}", f"x{i + 1}", 900 - i) for i in range(300)]
+    # A ring, a step back in time, a rest that is paid twice and one that is spent twice.
+    rows += [step("r1", 1, "r1", "r2", 5), step("r2", 1, "r2", "r1", 5)]
+    rows += [step("b1", 9, "b1", "b2", 5), step("b2", 8, "b2", "b3", 5), step("b3", 8, "b3", "b4", 5)]
+    rows += [step("c1", 1, "c1", "c2", 5), step("c2", 2, "c2", "c3", 5), ("c3", 3, [], [("c2", 1)])]
+    rows += [step("d1", 1, "d1", "d2", 5), step("d2", 2, "d2", "d3", 5), ("d3", 3, [("d2", 1), (None, 1)], None)]
+    members = spark.createDataFrame([("x3", "B"), ("x3", "A"), ("x299", "B"), ("x300", "C"), (None, "D")], "address string, family string")
+    got = {tuple(r) for r in peeling_chains(ledger(spark, rows), members).collect()}
+    in_hex = lambda name: name.encode().hex()
+    assert got == {(in_hex("a000"), in_hex("a299"), 300, 300, 601, "A|B"), (in_hex("b2"), in_hex("b3"), 2, 2, 5, "")}
