@@ -5,6 +5,7 @@ its time per word.  Texts are therefore cut where the tokenizer itself always
 splits (between a letter and a following ASCII non-letter, and before white
 space that follows a printable character), each distinct piece is encoded once
 and the ids are put back together.  The result equals encoding the whole text.
+Tokens added to the vocabulary, like an end-of-text mark, are pieces of their own.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ class CorpusEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, list[int]] = {}
 
     @property
@@ -76,6 +77,21 @@ class CorpusEncoder:
         """The smallest unsigned type that holds every id of the vocabulary."""
         return np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
+    def _added_spans(self, raw: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where added tokens stand within a text; where some overlap, the first and then the longest counts."""
+        data, found = raw.tobytes(), []
+        for token in self.added:
+            start = data.find(token)
+            while start >= 0:
+                found.append((start, -len(token)))
+                start = data.find(token, start + 1)
+        last = 0
+        for start, size in sorted(found):
+            end = start - size
+            if start >= last and end <= at[np.searchsorted(at, start, "right")]:
+                yield start, end
+                last = end
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (in ``id_type``) and the number of ids of each text."""
         raw, at = text_buffers(texts)
@@ -88,6 +104,10 @@ class CorpusEncoder:
         # U+00C0 to U+00FF are letters but for the signs of multiplication and division.
         letter[1:] |= (raw[:-2] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
         cut[1:] = (letter & _ASCII_OTHER[here]) | (_GRAPHIC[before] & _SPACE[here])
+        for start, end in self._added_spans(raw, at):
+            cut[start:end] = False
+            cut[start] = True
+            cut[end : end + 1] = True
         cut[at[:-1][at[:-1] < n]] = True
         cuts = np.flatnonzero(cut)
         offsets = np.append(cuts, n).astype(np.int32)

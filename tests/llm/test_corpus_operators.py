@@ -8,12 +8,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgertrace.llm import decontamination, near_duplicates, passages, vectors
 from ledgertrace.llm.chat import format_conversations, parsed_turns, trained_text
 from ledgertrace.llm.decontamination import find_leaks, without_leaks
+from ledgertrace.llm.encoding import CorpusEncoder
 from ledgertrace.llm.language import UNKNOWN, identify_language, train_language
 from ledgertrace.llm.packing import pack_documents
 from ledgertrace.llm.repeats import repeated_starts
@@ -69,6 +71,21 @@ def test_packing_keeps_every_id_once(spark, texts, file):
     assert sum(256 - sum(n for _, n in p) for p in sequences.values()) < 256 * 4
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_within_texts_get_their_own_ids(file):
+    """The texts are made up of marks, parts of marks and what surrounds them."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/{file}")
+    rng = random.Random(5)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "<|ENDOFTEXT|>", "<", "|>", " ", "  ", "\n", "a", "it's", "7", "é", "."]
+    made = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+    ids, counts = CorpusEncoder(f"{TOKENIZERS}/{file}").encode(pa.array(made))
+    ends = np.cumsum(counts)
+    for text, start, end in zip(made, ends - counts, ends, strict=True):
+        assert list(ids[start:end]) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
