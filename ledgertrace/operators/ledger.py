@@ -304,12 +304,19 @@ def cluster_relations_rollup(address_relations: DataFrame, address_clusters: Dat
 def derive_address_relations(txs: DataFrame) -> DataFrame:
     """Directed address-to-address payment edges estimated from the legs.
 
+    Per (src, dst): ``no_transactions`` distinct transactions and the estimated satoshi; see ``payment_estimates``.
+    """
+    return payment_estimates(txs).select("src_address", "dst_address", "no_transactions", F.round("estimate").cast("bigint").alias("estimated_satoshi"))
+
+
+def payment_estimates(txs: DataFrame) -> DataFrame:
+    """What each address paid each other one: src_address, dst_address, no_transactions, estimate (not rounded).
+
     Per transaction, each input address is taken to have paid each output
     address a share of that output in proportion to its part of the total
     input value (all equally when the input values are unknown).  Legs are
     first summed per address on each side; coinbase outputs have no payer and
-    NULL addresses are skipped.  Per (src, dst): ``no_transactions`` distinct
-    transactions and the estimated satoshi.
+    NULL addresses are skipped.
 
     A transaction's payers and payees are unnested one after the other from
     its own row, so no leg is shuffled to meet the other side and no row holds
@@ -347,5 +354,5 @@ def derive_address_relations(txs: DataFrame) -> DataFrame:
     )
     return edges.groupBy("src_address", "dst_address").agg(
         F.count(F.lit(1)).alias("no_transactions"),
-        F.round(F.sum("value")).cast("bigint").alias("estimated_satoshi"),
+        F.sum("value").alias("estimate"),
     )
