@@ -27,17 +27,25 @@ def daily_rates(addresses: DataFrame) -> DataFrame:
     return single.groupBy(day).agg((F.sum("total_received.usd") / F.sum("total_received.satoshi")).alias("rate"))
 
 
-def family_income(members: DataFrame, txs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per family: payments from outside, their satoshi and their value on the day of payment.
+def payments_from_outside(members: DataFrame, txs: DataFrame) -> DataFrame:
+    """Output legs that pay a family's members: family, tx_hash, timestamp and value.
 
     ``txs`` must be free of replays.  Transactions that also spend from the family are its own transfers
-    and don't count.  A day without a rate takes the latest earlier one; payments before the first rate
-    are unpriced.
+    and don't count.
     """
     keyed = members.where(F.col("address").isNotNull()).select("family", "address").distinct()
     legs = materialize(both_sides(txs).join(keyed, "address").select("family", "tx_hash", "timestamp", "value", "side"))
     spent = legs.where(F.col("side") == "in").select("family", "tx_hash").distinct()
-    paid = legs.where(F.col("side") == "out").join(spent, ["family", "tx_hash"], "left_anti")
+    return legs.where(F.col("side") == "out").join(spent, ["family", "tx_hash"], "left_anti").drop("side")
+
+
+def family_income(members: DataFrame, txs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per family: payments from outside, their satoshi and their value on the day of payment.
+
+    ``txs`` must be free of replays.  A day without a rate takes the latest earlier one; payments before the
+    first rate are unpriced.
+    """
+    paid = payments_from_outside(members, txs)
     per_day = materialize(
         paid.groupBy("family", F.floor(F.col("timestamp") / SECONDS_PER_DAY).alias("day")).agg(
             F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("value"), F.lit(0)).alias("satoshi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertrace.operators.joins import lookup_clusters
@@ -84,6 +84,11 @@ def watchlist_counts(seeds: DataFrame, collectors: DataFrame) -> DataFrame:
     return counts("seed", seeds).unionByName(counts("collector", collectors))
 
 
+def well_formed(address: Column) -> Column:
+    """Whether a text has the form of an address; its checksum isn't looked at."""
+    return address.rlike(f"^{BASE58_ADDRESS}$") | address.rlike(f"^{BECH32_ADDRESS}$")
+
+
 def validate_watchlists(watchlists: Mapping[str, DataFrame]) -> DataFrame:
     """Every row of the named watchlists (repeats kept) with the first problem found, or NULL.
 
@@ -96,11 +101,10 @@ def validate_watchlists(watchlists: Mapping[str, DataFrame]) -> DataFrame:
         part = wl.select(F.lit(name).alias("watchlist"), "address", "family")
         stacked = part if stacked is None else stacked.unionByName(part)
     address = F.col("address")
-    well_formed = address.rlike(f"^{BASE58_ADDRESS}$") | address.rlike(f"^{BECH32_ADDRESS}$")
     problem = (
         F.when(address.isNull(), "null_address")
         .when(address.rlike(r"^\s|\s$"), "padded")
-        .when(~well_formed, "malformed")
+        .when(~well_formed(address), "malformed")
         .when(F.col("family").isNull(), "null_family")
     )
     return stacked.withColumn("problem", problem)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertrace.plans import analytics, graphs, investigation, job, models, reports, streams, tracing
+from ledgertrace.plans import analytics, campaigns, graphs, investigation, job, models, reports, streams, tracing
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -78,7 +78,8 @@ QUERIES: dict[str, Query] = {
         "ransom_destinations",
         "ledger_store_build",
     )},
-    **{name: getattr(tracing, name) for name in ("spend_receipt_matching", "change_output_clustering", "peeling_chains")},
+    **{name: getattr(tracing, name) for name in ("spend_receipt_matching", "change_output_clustering", "peeling_chains", "timed_money_trails")},
+    **{name: getattr(campaigns, name) for name in ("typical_ransom_amounts", "campaign_periods")},
     **{name: getattr(models, name) for name in ("cluster_category_classifier", "family_address_classifier")},
     **{name: getattr(streams, name) for name in (
         "payment_alert_stream",

@@ -7,16 +7,20 @@ results in plain SQL over the stored tables; the tests run them in DuckDB and co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgertrace.functions.columns import hash_hex
 from ledgertrace.operators import peeling
 from ledgertrace.operators.actors import tagged_actors
 from ledgertrace.operators.attribution import trusted_tags
 from ledgertrace.operators.change import change_clusters
 from ledgertrace.operators.ledger import replay_dedup
 from ledgertrace.operators.matching import match_spends
+from ledgertrace.operators.trails import earliest_arrivals
 from ledgertrace.plans.analytics import DEDUP_CTE
 from ledgertrace.plans.extraction import Extraction
-from ledgertrace.plans.reports import MEMBERS_CTE, legs_cte
+from ledgertrace.plans.reports import CLUSTER_TAGS_CTE, MEMBERS_CTE, legs_cte
+from ledgertrace.session import materialize
 from ledgertrace.sources.ledger import Ledger
 
 SPEND_RECEIPT_MATCHING_SQL = f"""WITH {DEDUP_CTE},
@@ -92,3 +96,36 @@ def peeling_chains(spark: SparkSession, root: str) -> DataFrame:
     """Chains of transactions that each pay out a small part and pass the rest on to a fresh address."""
     ex = Extraction.open(spark, root)
     return peeling.peeling_chains(replay_dedup(ex.ledger.txs), ex.members)
+
+
+TIMED_MONEY_TRAILS_SQL = f"""WITH RECURSIVE {DEDUP_CTE},
+{MEMBERS_CTE},
+{CLUSTER_TAGS_CTE},
+{legs_cte('outputs', 'outs', 'dedup')},
+{legs_cte('inputs', 'ins', 'dedup')},
+own AS (SELECT DISTINCT family, address FROM members WHERE address IS NOT NULL),
+places AS (SELECT c.address, t.categories FROM address_clusters c JOIN cluster_tags t ON t.cluster = c.cluster),
+payments AS (
+    SELECT DISTINCT i.address AS payer, o.address AS payee, o.height, o.tx_hash
+    FROM ins i JOIN outs o ON o.tx_hash = i.tx_hash
+    WHERE i.address IS NOT NULL AND i.value > 0 AND o.address IS NOT NULL AND o.value > 0),
+walk(family, address, height, tx_hash) AS (
+    SELECT family, address, -1, CAST(NULL AS BLOB) FROM own
+    UNION
+    SELECT w.family, p.payee, p.height, p.tx_hash
+    FROM walk w JOIN payments p ON p.payer = w.address AND p.height >= w.height
+    WHERE (w.height = -1 OR w.address NOT IN (SELECT address FROM places WHERE categories <> ''))
+      AND NOT EXISTS (SELECT 1 FROM own WHERE own.family = w.family AND own.address = p.payee))
+SELECT w.family, w.address, CAST(w.height AS INTEGER) AS height, lower(hex(min(w.tx_hash))) AS tx_hash, any_value(p.categories) AS categories
+FROM walk w LEFT JOIN places p ON p.address = w.address
+WHERE w.height >= 0 AND w.height = (SELECT min(v.height) FROM walk v WHERE v.family = w.family AND v.address = w.address)
+GROUP BY w.family, w.address, w.height"""
+
+
+def timed_money_trails(spark: SparkSession, root: str) -> DataFrame:
+    """When each family's money first could reach each address, with the categories of the actor behind it."""
+    ex = Extraction.open(spark, root)
+    categories = ex.tags_by_cluster.select("cluster", "categories")
+    places = materialize(ex.ledger.address_clusters.join(categories, "cluster").select("address", "categories"))
+    reached = earliest_arrivals(ex.members, replay_dedup(ex.ledger.txs), places.where(F.col("categories") != ""))
+    return reached.join(places, "address", "left").select("family", "address", "height", hash_hex("tx_hash").alias("tx_hash"), "categories")

@@ -6,7 +6,7 @@ import pytest
 from table_folders import tables_dir
 from oracle import assert_matches_sql
 
-from ledgertrace.plans import analytics, graphs, investigation, reports, tracing
+from ledgertrace.plans import analytics, campaigns, graphs, investigation, reports, tracing
 
 CASES = {
     "expand_watchlist": (reports.expand_watchlist, reports.EXPAND_WATCHLIST_SQL),
@@ -81,6 +81,8 @@ CASES = {
     "ledger_store_build": (investigation.ledger_store_build, investigation.LEDGER_STORE_BUILD_SQL),
     "spend_receipt_matching": (tracing.spend_receipt_matching, tracing.SPEND_RECEIPT_MATCHING_SQL),
     "peeling_chains": (tracing.peeling_chains, tracing.PEELING_CHAINS_SQL),
+    "timed_money_trails": (tracing.timed_money_trails, tracing.TIMED_MONEY_TRAILS_SQL),
+    "typical_ransom_amounts": (campaigns.typical_ransom_amounts, campaigns.TYPICAL_RANSOM_AMOUNTS_SQL),
     "money_trail_hops": (graphs.money_trail_hops, graphs.MONEY_TRAIL_HOPS_SQL),
     "collector_family_reach": (graphs.collector_family_reach, graphs.COLLECTOR_FAMILY_REACH_SQL),
     "cluster_trail_hops": (graphs.cluster_trail_hops, graphs.CLUSTER_TRAIL_HOPS_SQL),
