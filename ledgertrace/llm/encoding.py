@@ -19,8 +19,8 @@ import pyarrow as pa
 
 # Texts are worked on in groups of about this many bytes, which bounds the memory of a task.
 GROUP_BYTES = 4_000_000
-# Distinct pieces remembered between groups; the memory is emptied when it is full.
-REMEMBERED_PIECES = 400_000
+# After so many distinct pieces a new memory is begun; pieces met again are taken over from the one before.
+REMEMBERED_PIECES = 250_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = True
@@ -71,6 +71,7 @@ class CorpusEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, list[int]] = {}
+        self.earlier: dict[str, list[int]] = {}
 
     @property
     def id_type(self) -> type:
@@ -122,9 +123,12 @@ class CorpusEncoder:
     def _distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct pieces end to end, with the start and length of each."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known = self.known
+            self.earlier, self.known = self.known, {}
+        known, earlier = self.known, self.earlier
         new = [p for p in pieces if p not in known]
+        if earlier:
+            known.update((p, earlier[p]) for p in new if p in earlier)
+            new = [p for p in new if p not in known]
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             known.update(zip(part, (e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgertrace.llm import decontamination, near_duplicates, passages, vectors
+from ledgertrace.llm import decontamination, encoding, near_duplicates, passages, vectors
 from ledgertrace.llm.chat import format_conversations, parsed_turns, trained_text
 from ledgertrace.llm.decontamination import find_leaks, without_leaks
 from ledgertrace.llm.encoding import CorpusEncoder
@@ -86,6 +86,17 @@ def test_added_tokens_within_texts_get_their_own_ids(file):
         assert list(ids[start:end]) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_stay_right_when_the_memory_of_pieces_is_renewed(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", 30)
+    encoder = CorpusEncoder(f"{TOKENIZERS}/byte_bpe_50k.json")
+    rng = random.Random(2)
+    for _ in range(12):
+        text = words(rng, 20, size=4)
+        ids, count = encoder.encode(pa.array([text, None]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and count[1] == 0
+    assert encoder.earlier
+
+
 def test_token_files_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
