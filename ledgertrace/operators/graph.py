@@ -8,6 +8,8 @@ last one after an executor is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,42 +24,41 @@ def reach_within(starts: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     (group, node, hop) for every node first reached at hop 1..k, start nodes
     excluded; each (group, node) appears once, with its fewest hops.
 
-    Each round expands only the new frontier: the distinct frontier nodes
-    select the edges leaving them (a broadcast semi join when the frontier
-    is small, so the edge table is scanned map-side), those edges are joined
-    back to the groups, and nodes already visited by the group (the union of
-    the earlier, checkpointed frontiers) are removed.
+    A round follows each edge once for all groups together: a node carries the
+    list of groups that reached it, so a node with very many edges that every
+    group reaches doesn't give a row per edge and group.  Groups that already
+    visited a node (in the earlier, stored frontiers) are taken off its list.
+    The lists become rows only in the result.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
-    frontier = materialize(starts.where(F.col("node").isNotNull()).select("group", "node").distinct())
-    rounds = [frontier]
+
+    def merged(rows: DataFrame, name: str) -> DataFrame:
+        """One row per node with the groups of all its lists."""
+        return rows.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias(name))
+
+    started = starts.where(F.col("node").isNotNull()).groupBy("node")
+    frontier = materialize(started.agg(F.sort_array(F.collect_set(F.struct("group"))).alias("groups")))
+    visited = frontier
     found: list[DataFrame] = []
     step_edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     for hop in range(1, k + 1):
-        nodes = frontier.select(F.col("node").alias("src")).distinct()
-        leaving = step_edges.join(nodes, "src", "left_semi")
-        by_group = frontier.select("group", F.col("node").alias("src"))
-        reached = by_group.join(leaving, "src").select("group", F.col("dst").alias("node")).distinct()
-        visited = rounds[0]
-        for earlier in rounds[1:]:
-            visited = visited.unionByName(earlier)
-        fresh = materialize(reached.join(visited, ["group", "node"], "left_anti"))
-        if fresh.isEmpty():
+        leaving = step_edges.join(frontier.withColumnRenamed("node", "src"), "src")
+        reached = merged(leaving.select(F.col("dst").alias("node"), "groups"), "reached")
+        known = merged(visited, "known") if found else visited.withColumnRenamed("groups", "known")
+        fresh = F.sort_array(F.when(F.col("known").isNull(), F.col("reached")).otherwise(F.array_except("reached", "known")))
+        frontier = materialize(reached.join(known, "node", "left").select("node", fresh.alias("groups")).where(F.size("groups") > 0))
+        if frontier.isEmpty():
             break
-        found.append(fresh.withColumn("hop", F.lit(hop)))
-        rounds.append(fresh)
-        frontier = fresh
+        found.append(frontier.withColumn("hop", F.lit(hop)))
+        visited = visited.unionByName(frontier)
     if not found:
         return starts.sparkSession.createDataFrame([], "group string, node string, hop int").select(
             F.col("group").cast(starts.schema["group"].dataType),
             F.col("node").cast(starts.schema["node"].dataType),
             "hop",
         )
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, found).select(F.inline("groups"), "node", "hop").select("group", "node", "hop")
 
 
 def co_spend_components(txs: DataFrame) -> DataFrame:

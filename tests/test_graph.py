@@ -53,6 +53,16 @@ def test_reach_within_matches_bfs(spark, seed, broadcast_limit):
         assert {(r["group"], r["node"]): r["hop"] for r in got.collect()} == bfs_reach(starts, edges, k)
 
 
+def test_reach_within_keeps_one_row_per_node_for_all_groups(spark, monkeypatch):
+    stored = []
+    keep = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    starts = spark.createDataFrame([(f"F{i}", "hub") for i in range(30)], "group string, node string")
+    edges = spark.createDataFrame([("hub", f"n{i}") for i in range(50)], "src string, dst string")
+    assert graph.reach_within(starts, edges, 2).count() == 30 * 50
+    assert max(frame.count() for frame in stored) == 50
+
+
 def union_find_components(txs):
     parent = {}
 
