@@ -127,5 +127,5 @@ def timed_money_trails(spark: SparkSession, root: str) -> DataFrame:
     ex = Extraction.open(spark, root)
     categories = ex.tags_by_cluster.select("cluster", "categories")
     places = materialize(ex.ledger.address_clusters.join(categories, "cluster").select("address", "categories"))
-    reached = earliest_arrivals(ex.members, replay_dedup(ex.ledger.txs), places.where(F.col("categories") != ""))
-    return reached.join(places, "address", "left").select("family", "address", "height", hash_hex("tx_hash").alias("tx_hash"), "categories")
+    reached = earliest_arrivals(ex.members, replay_dedup(ex.ledger.txs), places.where(F.col("categories") != ""), about=places)
+    return reached.select("family", "address", "height", hash_hex("tx_hash").alias("tx_hash"), "categories")

@@ -14,6 +14,7 @@ from ledgertrace.operators import trails
 from ledgertrace.operators.campaigns import campaign_periods, steady_periods, typical_amounts
 from ledgertrace.operators.corrections import has_right_checksum, propose_corrections
 from ledgertrace.operators.trails import earliest_arrivals
+from ledgertrace.session import materialize
 
 
 def followed(rows, members, ends):
@@ -59,6 +60,30 @@ def test_later_payments_change_no_earlier_arrival(spark):
         assert {(r.address, r.height) for r in got} == {("b", 5), ("d", 5)}
 
 
+def test_families_on_one_trail_are_followed_together(spark, monkeypatch):
+    stored = []
+
+    def counted(df):
+        kept = materialize(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(trails, "materialize", counted)
+    monkeypatch.setattr(trails, "SET_BITS", 40)
+    rows = [(f"t{i}", i, [(f"a{i}", 1)], [(f"a{i + 1}", 1)]) for i in range(6)]
+    ends = spark.createDataFrame([], "address string")
+    about = spark.createDataFrame([("a3", "shop")], "address string, kind string")
+    sizes = []
+    for families in (1, 50):
+        stored.clear()
+        own = spark.createDataFrame([(f"F{i}", "a0") for i in range(families)], "family string, address string")
+        got = earliest_arrivals(own, ledger(spark, rows), ends, about).collect()
+        expected = {(f"F{i}", f"a{n + 1}", n, "shop" if n == 2 else None) for i in range(families) for n in range(6)}
+        assert len(got) == len(expected) and {(r.family, r.address, r.height, r.kind) for r in got} == expected
+        sizes.append(sum(stored) - families)
+    assert sizes[1] <= 2 * sizes[0]
+
+
 def test_periods_have_the_lowest_cost():
     rng = random.Random(4)
     for _ in range(60):
