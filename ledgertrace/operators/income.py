@@ -68,36 +68,41 @@ def money_destinations(starts: DataFrame, address_relations: DataFrame, actors:
     ``starts`` has (family, address, satoshi), one row per address of a family; ``actors`` has (address,
     cluster) for addresses of tagged actors.  Money stops at an actor ('actor', with its cluster) unless
     the address is the family's own, and where nothing was paid on ('unspent'); the rest is 'moving'.
-    Only edges that leave addresses holding money are read in a round.
+    Addresses go by numbers, and each edge tells what becomes of money at its end: whether that pays on, and
+    the actor.  So a round is one join with the edges and one sum.
     """
     edges = address_relations.select(
         F.col("src_address").alias("address"), "dst_address", F.col("estimated_value.satoshi").cast("double").alias("value")
     ).where((F.col("value") > 0) & (F.col("address") != F.col("dst_address")))
-    starts = materialize(starts.where(F.col("address").isNotNull()).select("family", "address", F.col("satoshi").cast("double")))
-    own = starts.select("family", "address", F.lit(True).alias("own"))
+    totals = edges.groupBy("address").agg(F.sum("value").alias("total"))
+    ends = edges.select(F.explode(F.array("address", "dst_address")).alias("address")).distinct()
+    nodes = materialize(ends.join(totals, "address", "left").join(actors, "address", "left").withColumn("node", F.monotonically_increasing_id()))
+    into = nodes.select(F.col("address").alias("dst_address"), F.col("node").alias("dst"), F.col("total").isNotNull().alias("pays"), "cluster")
+    edges = edges.join(nodes.select("address", "node", "total"), "address").join(into, "dst_address")
+    edges = materialize(edges.select("node", "dst", "value", "total", "pays", "cluster"))
+
+    starts = starts.where(F.col("address").isNotNull()).join(nodes.select("address", "node", "total"), "address", "left")
+    starts = materialize(starts.select("family", "node", F.col("satoshi").cast("double"), F.col("total").isNotNull().alias("pays")))
+    own = starts.where(F.col("node").isNotNull()).select("family", "node", F.lit(True).alias("own"))
     money = starts.where(F.col("satoshi") > 0)
     places = []
 
     def place(rows: DataFrame, state: str, cluster=F.lit(None).cast("bigint")) -> None:
         places.append(rows.select("family", F.lit(state).alias("state"), cluster.alias("cluster"), "satoshi"))
 
+    share = F.col("satoshi") * F.col("value") / F.col("total")
     for step in range(k + 1):
-        leaving = edges.join(money.select("address").distinct(), "address", "left_semi")
-        if step < k:
-            leaving = materialize(leaving)
-        totals = leaving.groupBy("address").agg(F.sum("value").alias("total"))
-        held = materialize(money.join(totals, "address", "left"))
-        place(held.where(F.col("total").isNull()), "unspent")
-        spent = held.where(F.col("total").isNotNull())
+        place(money.where("not pays"), "unspent")
+        spent = money.where("pays")
         if step == k:
             place(spent, "moving")
             break
-        share = F.col("satoshi") * F.col("value") / F.col("total")
-        moved = spent.join(leaving, "address").groupBy("family", F.col("dst_address").alias("address")).agg(F.sum(share).alias("satoshi"))
-        arrived = materialize(moved.join(actors, "address", "left").join(own, ["family", "address"], "left"))
+        moved = spent.select("family", "node", "satoshi").join(edges, "node").groupBy("family", F.col("dst").alias("node"))
+        moved = moved.agg(F.sum(share).alias("satoshi"), F.max("pays").alias("pays"), F.max("cluster").alias("cluster"))
+        arrived = materialize(moved.join(own, ["family", "node"], "left"))
         stops = F.col("cluster").isNotNull() & F.col("own").isNull()
         place(arrived.where(stops), "actor", F.col("cluster"))
-        money = arrived.where(~stops).select("family", "address", "satoshi")
+        money = arrived.where(~stops).select("family", "node", "satoshi", "pays")
         if money.isEmpty():
             break
     placed = places[0]

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgertrace.operators.actors import actor_name, tag_history
+from ledgertrace.operators import income
 from ledgertrace.operators.income import money_destinations
 from ledgertrace.plans.extraction import Extraction
 from ledgertrace.plans.job import extraction_job
 from ledgertrace.operators.store import build_store
 from ledgertrace.schemas import MEMBERS
+from ledgertrace.session import materialize
 from ledgertrace.sinks.changes import release_changes
 from ledgertrace.sinks.reports import write_report
 from ledgertrace.sources.ledger import Ledger
@@ -62,6 +64,19 @@ def test_money_is_split_along_edges_and_none_is_lost(spark, k):
     assert sum(found.values()) == pytest.approx(1040)
 
 
+def test_each_payment_of_money_stores_one_frame(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(income, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    rows = spark.createDataFrame([("f", "a0", 8)], "family string, address string, satoshi long")
+    edges = spark.createDataFrame([(f"a{i}", f"a{i + 1}", (1,)) for i in range(9)], "src_address string, dst_address string, estimated_value struct<satoshi: long>")
+    counts = []
+    for k in (1, 4):
+        stored.clear()
+        assert [tuple(r) for r in money_destinations(rows, edges, spark.createDataFrame([], "address string, cluster long"), k).collect()] == [("f", "moving", None, 8.0)]
+        counts.append(len(stored))
+    assert counts[1] - counts[0] == 3
+
+
 def test_tag_periods_run_on_over_years(spark):
     year = 31_536_000
     said = ["a", "a", "b", "b", "b", "a"]
