@@ -97,6 +97,34 @@ def test_ids_stay_right_when_the_memory_of_pieces_is_renewed(monkeypatch):
     assert encoder.earlier
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_many_at_a_time(file):
+    """The texts are made up; some words have letters of other scripts, apostrophes or digits."""
+    encoder = CorpusEncoder(f"{TOKENIZERS}/{file}")
+    tokenizer, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(1)
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend([1] * len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    encoder.tokenizer = Counted()
+    rng = random.Random(3)
+    made = [" ".join("".join(rng.choices("abcdeéßЖñ", k=7)) for _ in range(400)) + " it's 7up" for _ in range(10)]
+    ids, counts = encoder.encode(pa.array(made))
+    ends = np.cumsum(counts)
+    for text, start, end in zip(made, ends - counts, ends, strict=True):
+        assert list(ids[start:end]) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) > 2000 and len(calls) < len(encoder.known)
+
+
 def test_token_files_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
